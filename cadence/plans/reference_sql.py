@@ -1,0 +1,221 @@
+"""Reference SQL for the jobs in :mod:`cadence.plans.jobs`, used to test them.
+
+Each constant is one self-contained DuckDB query over views named after the raw tables
+(``calendar``, ``trips``, ...). The text is written for clarity, not speed: it states what a job
+returns, and the tests compare the Spark job with it row for row.
+"""
+
+from __future__ import annotations
+
+
+def _services_sql(day_type: str, status_match: str = "substring") -> str:
+    if day_type == "weekday":
+        if status_match == "substring":
+            status = "(events_and_status IS NULL OR strpos(events_and_status, 'on') > 0)"
+        else:
+            status = ("(events_and_status IS NULL OR trim(events_and_status) = '' "
+                      "OR regexp_matches(events_and_status, '(^|[^A-Za-z0-9])on([^A-Za-z0-9]|$)'))")
+        cond = ("operating_days IS NOT NULL AND operating_days NOT IN ('smuwtfa', 'a', 's') AND "
+                + status)
+    else:
+        code = {"saturday": "a", "sunday": "s", "holiday": "smuwtfa"}[day_type]
+        cond = f"operating_days = '{code}'"
+    return (f"SELECT DISTINCT feed_id, service_id FROM calendar "
+            f"WHERE service_id IS NOT NULL AND {cond}")
+
+
+DAY_FLAG_SERVICES_SQL = """
+SELECT DISTINCT c.feed_id, c.service_id FROM calendar c
+WHERE c.service_id IS NOT NULL
+  AND (c.monday = 1 OR c.tuesday = 1 OR c.wednesday = 1 OR c.thursday = 1 OR c.friday = 1)
+  AND c.feed_id IN (SELECT feed_id FROM calendar GROUP BY feed_id
+                    HAVING count(operating_days) = 0)
+"""
+
+CLOCK_SECONDS = ("CAST(split_part({c}, ':', 1) AS BIGINT) * 3600 "
+                 "+ CAST(split_part({c}, ':', 2) AS BIGINT) * 60 "
+                 "+ CAST(split_part({c}, ':', 3) AS BIGINT)")
+CLOCK_MATCH = "regexp_full_match({c}, '[0-9]+:[0-9]{{2}}:[0-9]{{2}}')"
+
+
+def headway_ctes(services_sql: str, status_in_key: bool = True, cap_minutes=240) -> str:
+    """CTEs ``chosen_services`` ... ``headways`` of the headway fact table (with gap_seconds).
+
+    The text ends after the last CTE, so callers continue with ``, name AS (...)`` or SELECT.
+    """
+    if status_in_key:
+        ctx = """
+trip_context AS (
+  SELECT DISTINCT t.feed_id, t.trip_id, r.route_short_name AS route_id, t.direction_id,
+         coalesce(c.events_and_status, '') AS status
+  FROM trips t
+  JOIN routes r ON r.feed_id = t.feed_id AND r.route_id = t.route_id
+  JOIN calendar c ON c.feed_id = t.feed_id AND c.service_id = t.service_id
+  WHERE (t.feed_id, t.service_id) IN (SELECT (feed_id, service_id) FROM chosen_services)
+),"""
+    else:
+        ctx = """
+trip_context AS (
+  SELECT DISTINCT t.feed_id, t.trip_id, r.route_short_name AS route_id, t.direction_id,
+         CAST(NULL AS VARCHAR) AS status
+  FROM trips t
+  JOIN routes r ON r.feed_id = t.feed_id AND r.route_id = t.route_id
+  WHERE (t.feed_id, t.service_id) IN (SELECT (feed_id, service_id) FROM chosen_services)
+),"""
+    cap = "" if cap_minutes is None else f"AND next_seconds - dep_seconds < {cap_minutes * 60}"
+    return f"""
+WITH chosen_services AS ({services_sql}),{ctx}
+departures AS (
+  SELECT DISTINCT x.feed_id, x.route_id, x.direction_id, s.stop_id, s.departure_time, x.status
+  FROM stop_times s JOIN trip_context x ON x.feed_id = s.feed_id AND x.trip_id = s.trip_id
+  WHERE x.route_id IS NOT NULL AND x.direction_id IS NOT NULL AND s.stop_id IS NOT NULL
+    AND s.departure_time IS NOT NULL
+),
+parsed AS (
+  SELECT *, {CLOCK_SECONDS.format(c='departure_time')} AS dep_seconds
+  FROM departures WHERE {CLOCK_MATCH.format(c='departure_time')}
+),
+led AS (
+  SELECT *, lead(dep_seconds) OVER (
+    PARTITION BY feed_id, route_id, direction_id, stop_id
+    ORDER BY dep_seconds, departure_time, status) AS next_seconds
+  FROM parsed
+),
+headways AS (
+  SELECT feed_id, route_id, direction_id, stop_id, status, departure_time,
+         CAST(dep_seconds AS INTEGER) AS dep_seconds, CAST(next_seconds AS INTEGER) AS next_seconds,
+         (next_seconds - dep_seconds) / 60.0::DOUBLE AS headway_min,
+         next_seconds - dep_seconds AS gap_seconds
+  FROM led WHERE next_seconds IS NOT NULL {cap}
+)
+"""
+
+
+PARITY_PERIODS_CTE = """,
+period_headways AS (
+  SELECT 'EM' AS period, * FROM headways WHERE dep_seconds < 21600
+  UNION ALL SELECT 'AM', * FROM headways WHERE dep_seconds > 21600 AND dep_seconds < 32400
+  UNION ALL SELECT 'BASE', * FROM headways WHERE dep_seconds > 32400 AND dep_seconds < 50400
+  UNION ALL SELECT 'PM', * FROM headways WHERE dep_seconds > 50400 AND dep_seconds < 64800
+  UNION ALL SELECT 'NT', * FROM headways WHERE dep_seconds < 100800
+)
+"""
+
+CORRECTED_PERIODS_CTE = """,
+period_headways AS (
+  SELECT CASE WHEN dep_seconds < 21600 THEN 'EM' WHEN dep_seconds < 32400 THEN 'AM'
+              WHEN dep_seconds < 50400 THEN 'BASE' WHEN dep_seconds < 64800 THEN 'PM'
+              ELSE 'NT' END AS period, *
+  FROM headways
+)
+"""
+
+ROUTE_STATS_SELECT = """
+SELECT feed_id, period, route_id,
+       CAST(round_even(median(gap_seconds) / 60.0::DOUBLE, 0) AS BIGINT) AS median_headway,
+       CAST(round_even(sum(gap_seconds) / (60.0::DOUBLE * count(*)), 0) AS BIGINT)
+         AS mean_headway,
+       round_even(stddev_samp(gap_seconds) / 60.0::DOUBLE, 1) AS sd_headway,
+       count(*) AS departures,
+       count(DISTINCT stop_id) AS stop_count
+FROM period_headways GROUP BY feed_id, period, route_id
+"""
+
+STOP_STATS_SELECT = """
+SELECT feed_id, period, route_id, direction_id, stop_id, status,
+       CAST(round_even(median(gap_seconds) / 60.0::DOUBLE, 0) AS BIGINT) AS median_headway,
+       CAST(round_even(sum(gap_seconds) / (60.0::DOUBLE * count(*)), 0) AS BIGINT)
+         AS mean_headway,
+       count(*) AS departures
+FROM period_headways GROUP BY feed_id, period, route_id, direction_id, stop_id, status
+"""
+
+WEEKDAY_HEADWAY_CTES = headway_ctes(_services_sql("weekday"))
+
+SERVICE_DAY_TYPES_SQL = """
+SELECT DISTINCT feed_id, service_id, day_type FROM (
+  SELECT feed_id, service_id, 'weekday' AS day_type FROM calendar
+  WHERE operating_days IS NOT NULL AND operating_days NOT IN ('smuwtfa', 'a', 's')
+    AND (events_and_status IS NULL OR strpos(events_and_status, 'on') > 0)
+  UNION ALL SELECT feed_id, service_id, 'saturday' FROM calendar WHERE operating_days = 'a'
+  UNION ALL SELECT feed_id, service_id, 'sunday' FROM calendar WHERE operating_days = 's'
+  UNION ALL SELECT feed_id, service_id, 'holiday' FROM calendar WHERE operating_days = 'smuwtfa'
+) WHERE service_id IS NOT NULL
+"""
+
+WEEKDAY_HEADWAYS_SQL = WEEKDAY_HEADWAY_CTES + """
+SELECT feed_id, route_id, direction_id, stop_id, status, departure_time, dep_seconds,
+       next_seconds, headway_min FROM headways
+"""
+
+WEEKDAY_PERIOD_HEADWAYS_SQL = WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE + """
+SELECT feed_id, period, route_id, direction_id, stop_id, status, dep_seconds, headway_min
+FROM period_headways
+"""
+
+WEEKDAY_STOP_STATS_SQL = WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE + STOP_STATS_SELECT
+
+WEEKDAY_ROUTE_STATS_SQL = WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE + ROUTE_STATS_SELECT
+
+UNCAPPED_ROUTE_STATS_SQL = (headway_ctes(_services_sql("weekday"), cap_minutes=None)
+                            + PARITY_PERIODS_CTE + ROUTE_STATS_SELECT)
+
+CORRECTED_ROUTE_STATS_SQL = (headway_ctes(_services_sql("weekday", "word"), status_in_key=False)
+                             + CORRECTED_PERIODS_CTE + ROUTE_STATS_SELECT)
+
+DAY_FLAG_ROUTE_STATS_SQL = (headway_ctes(DAY_FLAG_SERVICES_SQL, status_in_key=False)
+                            + PARITY_PERIODS_CTE + ROUTE_STATS_SELECT)
+
+
+def _route_report_sql(day_type: str) -> str:
+    cols = []
+    for measure, label in (("median_headway", "median_headway_min"),
+                           ("mean_headway", "mean_headway_min"),
+                           ("sd_headway", "sd_headway_min"),
+                           ("departures", "departures"), ("stop_count", "stop_count")):
+        for p in ("EM", "AM", "BASE", "PM", "NT"):
+            cols.append(f"max(CASE WHEN period = '{p}' THEN {measure} END) "
+                        f"AS {p.lower()}_{label}")
+    return (headway_ctes(_services_sql(day_type)) + PARITY_PERIODS_CTE
+            + ", route_stats AS (" + ROUTE_STATS_SELECT + ")\n"
+            + "SELECT feed_id, row_number() OVER (PARTITION BY feed_id ORDER BY route_id) "
+              "AS position, route_id AS route, * EXCLUDE (feed_id, route_id) FROM (\n"
+            + "SELECT feed_id, route_id, " + ", ".join(cols)
+            + " FROM route_stats GROUP BY feed_id, route_id)")
+
+
+WEEKDAY_ROUTE_REPORT_SQL = _route_report_sql("weekday")
+SATURDAY_ROUTE_REPORT_SQL = _route_report_sql("saturday")
+SUNDAY_ROUTE_REPORT_SQL = _route_report_sql("sunday")
+HOLIDAY_ROUTE_REPORT_SQL = _route_report_sql("holiday")
+
+
+def _stop_report_sql(day_type: str, corrected: bool = False) -> str:
+    if corrected:
+        ctes = (headway_ctes(_services_sql(day_type, "word"), status_in_key=False)
+                + CORRECTED_PERIODS_CTE)
+    else:
+        ctes = headway_ctes(_services_sql(day_type)) + PARITY_PERIODS_CTE
+    sel = ["k.feed_id", "k.route_id AS route",
+           "CASE WHEN k.direction_id = 0 THEN 'West' WHEN k.direction_id = 1 THEN 'East' END "
+           "AS direction", "k.stop_id"]
+    joins = []
+    for p in ("EM", "AM", "BASE", "PM", "NT"):
+        a = p.lower()
+        joins.append(f"LEFT JOIN stop_stats {a} ON {a}.period = '{p}' AND {a}.feed_id = k.feed_id "
+                     f"AND {a}.route_id = k.route_id AND {a}.direction_id = k.direction_id "
+                     f"AND {a}.stop_id = k.stop_id")
+    for measure, label in (("median_headway", "median_headway_min"),
+                           ("mean_headway", "mean_headway_min"), ("departures", "departures")):
+        for p in ("EM", "AM", "BASE", "PM", "NT"):
+            sel.append(f"{p.lower()}.{measure} AS {p.lower()}_{label}")
+    return (ctes + ", stop_stats AS (" + STOP_STATS_SELECT + "),\n"
+            + "stop_keys AS (SELECT DISTINCT feed_id, route_id, direction_id, stop_id "
+              "FROM stop_stats)\n"
+            + "SELECT " + ", ".join(sel) + " FROM stop_keys k\n" + "\n".join(joins))
+
+
+WEEKDAY_STOP_REPORT_SQL = _stop_report_sql("weekday")
+SATURDAY_STOP_REPORT_SQL = _stop_report_sql("saturday")
+SUNDAY_STOP_REPORT_SQL = _stop_report_sql("sunday")
+CORRECTED_STOP_REPORT_SQL = _stop_report_sql("weekday", corrected=True)
