@@ -55,4 +55,4 @@ def is_strict_clock(c) -> Column:
 def gtfs_date(c) -> Column:
     """A ``yyyyMMdd`` text as a date; null unless it names a real calendar day."""
     c = _as_col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
