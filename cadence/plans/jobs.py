@@ -7,14 +7,14 @@ write (landing, layers, incremental stores) take their output location from the
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.config import (CORRECTED, HOLIDAY, PARITY, SATURDAY, SUNDAY, WEEKDAY, Profile)
 from cadence.operators import headways as hw
-from cadence.operators import reports, services, stats
+from cadence.operators import geometry, reports, services, stats
+from cadence.plans import exports
+from cadence.plans.workspace import work_dir
 from cadence.sources.tables import FeedTables
 
 # --- building blocks ------------------------------------------------------------------------
@@ -178,3 +178,59 @@ def sunday_stop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corrected_stop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide weekday stop report under the corrected profile: one row per key."""
     return _stop_report(spark, tables_dir, WEEKDAY, CORRECTED)
+
+
+# --- geometry and maps ----------------------------------------------------------------------
+
+
+def stop_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A point and a located flag for every stops row."""
+    return geometry.stop_points(_feed(spark, tables_dir).stops)
+
+
+def shape_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shape's points as an ordered line."""
+    return geometry.shape_lines(_feed(spark, tables_dir).shapes)
+
+
+def route_lines_of(feed: FeedTables, day_type: str = WEEKDAY) -> DataFrame:
+    return geometry.route_lines(feed.trips, feed.routes,
+                                services.services_for(feed.calendar, day_type),
+                                geometry.shape_lines(feed.shapes))
+
+
+def route_lines(spark: SparkSession, tables_dir: str, day_type: str = WEEKDAY) -> DataFrame:
+    """One multi-line per route from the shapes of its trips on a day type."""
+    return route_lines_of(_feed(spark, tables_dir), day_type)
+
+
+def weekday_stop_map_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data behind the five weekday stop maps."""
+    f = _feed(spark, tables_dir)
+    return geometry.stop_map_layer(stop_stats_of(f), f.stops)
+
+
+def weekday_route_map_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data behind the five weekday route maps."""
+    f = _feed(spark, tables_dir)
+    return geometry.route_map_layer(route_stats_of(f), route_lines_of(f))
+
+
+def write_map_layers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ten weekday map layers of every feed as GeoJSON features; count what was written.
+
+    Both layers come from one headway fact table, persisted so the scan, join and window run
+    once for the two writes.
+    """
+    f = _feed(spark, tables_dir)
+    out_dir = out_dir or work_dir(spark, "map_layers")
+    period_rows = period_headways_of(f).persist()
+    try:
+        stop_layer = geometry.stop_map_layer(stats.stop_stats(period_rows), f.stops)
+        route_layer = geometry.route_map_layer(stats.route_stats(period_rows), route_lines_of(f))
+        features = (exports.stop_features(stop_layer)
+                    .unionByName(exports.route_features(route_layer)))
+        exports.write_features(features, out_dir)
+    finally:
+        period_rows.unpersist()
+    return exports.layer_feature_counts(spark, out_dir)

@@ -219,3 +219,93 @@ WEEKDAY_STOP_REPORT_SQL = _stop_report_sql("weekday")
 SATURDAY_STOP_REPORT_SQL = _stop_report_sql("saturday")
 SUNDAY_STOP_REPORT_SQL = _stop_report_sql("sunday")
 CORRECTED_STOP_REPORT_SQL = _stop_report_sql("weekday", corrected=True)
+
+
+STOP_POINTS_SQL = """
+SELECT feed_id, stop_id, stop_name,
+       CASE WHEN stop_lon IS NOT NULL AND stop_lat IS NOT NULL
+            THEN {'lon': stop_lon, 'lat': stop_lat} END AS point,
+       coalesce(stop_lon IS NOT NULL AND stop_lat IS NOT NULL
+                AND NOT (stop_lon = 0 AND stop_lat = 0)
+                AND stop_lat BETWEEN -90 AND 90 AND stop_lon BETWEEN -180 AND 180, false) AS located
+FROM stops
+"""
+
+_SHAPE_LINES_CTE = """
+shape_points AS (
+  SELECT DISTINCT feed_id, shape_id, shape_pt_sequence, shape_pt_lat, shape_pt_lon FROM shapes
+  WHERE shape_pt_sequence IS NOT NULL AND shape_pt_lat IS NOT NULL AND shape_pt_lon IS NOT NULL
+),
+shape_lines AS (
+  SELECT feed_id, shape_id,
+         list({'lon': shape_pt_lon, 'lat': shape_pt_lat}
+              ORDER BY shape_pt_sequence, shape_pt_lon, shape_pt_lat) AS points,
+         count(*) AS n_points
+  FROM shape_points GROUP BY feed_id, shape_id
+)
+"""
+
+SHAPE_LINES_SQL = "WITH " + _SHAPE_LINES_CTE + "SELECT * FROM shape_lines"
+
+_ROUTE_LINES_CTE = _SHAPE_LINES_CTE + """,
+weekday_route_shapes AS (
+  SELECT DISTINCT t.feed_id, r.route_short_name AS route_id, t.shape_id
+  FROM trips t JOIN routes r ON r.feed_id = t.feed_id AND r.route_id = t.route_id
+  WHERE t.shape_id IS NOT NULL AND r.route_short_name IS NOT NULL
+    AND (t.feed_id, t.service_id) IN (SELECT (feed_id, service_id) FROM (""" + _services_sql(
+    "weekday") + """))
+),
+route_lines AS (
+  SELECT s.feed_id, s.route_id, list(s.shape_id ORDER BY s.shape_id) AS shape_ids,
+         list(l.points ORDER BY s.shape_id) AS lines
+  FROM weekday_route_shapes s JOIN shape_lines l ON l.feed_id = s.feed_id AND l.shape_id = s.shape_id
+  GROUP BY s.feed_id, s.route_id
+)
+"""
+
+ROUTE_LINES_SQL = "WITH " + _ROUTE_LINES_CTE + "SELECT * FROM route_lines"
+
+_COLOR = """CASE WHEN max(mean_headway) OVER w = min(mean_headway) OVER w THEN 0.5
+       ELSE (mean_headway - min(mean_headway) OVER w)::DOUBLE
+            / (max(mean_headway) OVER w - min(mean_headway) OVER w) END"""
+
+WEEKDAY_STOP_MAP_LAYER_SQL = (WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE
+                              + ", stop_stats AS (" + STOP_STATS_SELECT + """),
+layer AS (
+  SELECT s.*, a.stop_name, a.stop_lon AS lon, a.stop_lat AS lat
+  FROM stop_stats s
+  LEFT JOIN stops a ON a.feed_id = s.feed_id AND a.stop_id = s.stop_id
+  LEFT JOIN (SELECT feed_id, stop_id FROM stops) b ON b.feed_id = s.feed_id AND b.stop_id = s.stop_id
+)
+SELECT feed_id, period, route_id, direction_id, stop_id, status, stop_name, lon, lat,
+       mean_headway, """ + _COLOR + """ AS color_position
+FROM layer WINDOW w AS (PARTITION BY feed_id, period)
+""")
+
+WEEKDAY_ROUTE_MAP_LAYER_SQL = (WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE
+                               + ", route_stats AS (" + ROUTE_STATS_SELECT + "), "
+                               + _ROUTE_LINES_CTE + """,
+layer AS (
+  SELECT s.feed_id, s.period, s.route_id, l.lines AS geometry, s.mean_headway
+  FROM route_stats s JOIN route_lines l ON l.feed_id = s.feed_id AND l.route_id = s.route_id
+)
+SELECT feed_id, period, route_id, geometry, mean_headway, """ + _COLOR + """ AS color_position
+FROM layer WINDOW w AS (PARTITION BY feed_id, period)
+""")
+
+WRITE_MAP_LAYERS_SQL = (WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE
+                        + ", stop_stats AS (" + STOP_STATS_SELECT + "), "
+                        + "route_stats AS (" + ROUTE_STATS_SELECT + "), " + _ROUTE_LINES_CTE + """,
+stop_rows AS (
+  SELECT s.feed_id, s.period FROM stop_stats s
+  LEFT JOIN stops a ON a.feed_id = s.feed_id AND a.stop_id = s.stop_id
+  LEFT JOIN stops b ON b.feed_id = s.feed_id AND b.stop_id = s.stop_id
+),
+route_rows AS (
+  SELECT s.feed_id, s.period FROM route_stats s
+  JOIN route_lines l ON l.feed_id = s.feed_id AND l.route_id = s.route_id
+)
+SELECT feed_id, 'stops' AS kind, period, count(*) AS features FROM stop_rows GROUP BY ALL
+UNION ALL
+SELECT feed_id, 'routes' AS kind, period, count(*) AS features FROM route_rows GROUP BY ALL
+""")
