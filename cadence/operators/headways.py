@@ -153,3 +153,32 @@ def assign_periods(headway_rows: DataFrame, profile: Profile = PARITY) -> DataFr
     names = F.array_compact(F.array(*[F.when(_in_period(t, p), F.lit(p.name))
                                       for p in profile.periods]))
     return headway_rows.withColumn("period", F.explode(names))
+
+
+def raw_events(feed: FeedTables, services: DataFrame, profile: Profile = PARITY) -> DataFrame:
+    """Stop events of the chosen services before any dedupe, one row per joined combination.
+
+    Each stop event appears once per matching trips row, routes row and calendar row of its
+    service, as a plain join of the tables gives them; events with a null route name,
+    direction, stop or time are left out. Used to measure what the dedupe removes.
+    """
+    routes = (feed.routes.where(F.col("route_short_name").isNotNull())
+              .select("feed_id", "route_id", F.col("route_short_name").alias("_route_name")))
+    trips = (feed.trips.where(F.col("direction_id").isNotNull())
+             .select("feed_id", "trip_id", "route_id", "service_id", "direction_id")
+             .join(routes, ["feed_id", "route_id"]))
+    if profile.status_in_key:
+        cal = (feed.calendar
+               .select("feed_id", "service_id",
+                       F.coalesce(F.col("events_and_status"), F.lit("")).alias("status"))
+               .join(services, ["feed_id", "service_id"], "left_semi"))
+        trips = trips.join(cal, ["feed_id", "service_id"])
+    else:
+        trips = (trips.join(services, ["feed_id", "service_id"], "left_semi")
+                 .withColumn("status", F.lit(None).cast("string")))
+    events = (feed.stop_times.where(F.col("stop_id").isNotNull()
+                                    & F.col("departure_time").isNotNull())
+              .select("feed_id", "trip_id", "stop_id", "departure_time"))
+    return (events.join(trips, ["feed_id", "trip_id"])
+            .select("feed_id", F.col("_route_name").alias("route_id"), "direction_id", "stop_id",
+                    "departure_time", "status"))

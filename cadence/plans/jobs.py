@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cadence.config import (CORRECTED, HOLIDAY, PARITY, SATURDAY, SUNDAY, WEEKDAY, Profile)
 from cadence.operators import headways as hw
-from cadence.operators import geometry, reports, services, stats
+from cadence.operators import (coverage, geometry, profile, quality, reports, services, stats,
+                               versions)
 from cadence.plans import exports
 from cadence.plans.workspace import work_dir
 from cadence.sources.tables import FeedTables
@@ -234,3 +235,175 @@ def write_map_layers(spark: SparkSession, tables_dir: str, out_dir: str | None =
     finally:
         period_rows.unpersist()
     return exports.layer_feature_counts(spark, out_dir)
+
+
+# --- checks and analyses --------------------------------------------------------------------
+
+# Route order of the classic weekday route report, the default list checked by route_list_coverage.
+CLASSIC_ROUTE_LIST = (
+    "A", "C", "E", "1", "1L", "2", "2L", "3", "4", "6", "8", "9", "13", "19", "20", "11", "22",
+    "23", "40", "41", "42", "43", "51", "52", "53", "54", "60", "61", "65", "66", "67", "5", "7",
+    "9S", "10", "14", "15", "16", "17", "18", "24", "31", "32", "44", "69", "71", "72", "73", "74",
+    "76", "234", "235", "401", "402", "403", "411", "413", "414", "415", "416", "432", "433",
+    "434", "501", "503", "504", "651", "671", "672", "673", "674", "80", "80A", "80B", "81", "82",
+    "83", "84", "84A", "85", "86", "87", "88", "88A", "89", "90", "91", "92", "93", "94", "96",
+    "97", "98", "98A", "99", "101", "102", "103", "PH1", "PH2", "PH3", "PH4", "PH6", "PH7", "W1",
+    "W2", "W3",
+)
+
+
+def quarantine_stop_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop events the headway jobs cannot use, with the first reason for each."""
+    f = _feed(spark, tables_dir)
+    return quality.quarantine_stop_times(f.stop_times, f.trips, f.stops)
+
+
+def feed_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broken references between a feed's tables, counted per check."""
+    f = _feed(spark, tables_dir)
+    return quality.feed_reference_check(f.routes, f.trips, f.calendar, f.calendar_dates,
+                                        f.stop_times, f.stops, f.shapes)
+
+
+def route_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short names shared by several route ids, which the headway jobs merge."""
+    return quality.route_name_collisions(_feed(spark, tables_dir).routes)
+
+
+def calendar_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar rows with problems that change which services a day type selects."""
+    return quality.calendar_validation(_feed(spark, tables_dir).calendar)
+
+
+def shape_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated sequence numbers, missing coordinates and repeated rows per shape."""
+    return quality.shape_validation(_feed(spark, tables_dir).shapes)
+
+
+def clock_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Untimed, unparseable, late-night and unpadded departure clocks per feed."""
+    return quality.clock_quality(_feed(spark, tables_dir).stop_times)
+
+
+def duplicate_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the departure dedupe removes, and the zero-minute headways it leaves, per route."""
+    f = _feed(spark, tables_dir)
+    weekday = services.services_for(f.calendar)
+    return coverage.duplicate_departures(hw.raw_events(f, weekday),
+                                         hw.headways(f, services=weekday))
+
+
+def service_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last weekday departure and departure count per route, direction and stop."""
+    f = _feed(spark, tables_dir)
+    return coverage.service_span(hw.timed_departures(f, services.services_for(f.calendar)))
+
+
+def long_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday gaps of 240 minutes or more per route, which the cap removes."""
+    return coverage.long_gaps(hw.headways(_feed(spark, tables_dir), profile=PARITY.uncapped()))
+
+
+def unserved_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops of a feed with no weekday departure."""
+    f = _feed(spark, tables_dir)
+    return coverage.unserved_stops(f.stops,
+                                   hw.timed_departures(f, services.services_for(f.calendar)))
+
+
+def trips_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday trips starting in each hour of the service day, per route and direction."""
+    f = _feed(spark, tables_dir)
+    ctx = hw.trip_context(f, services.services_for(f.calendar))
+    return coverage.trips_per_hour(f.stop_times, ctx)
+
+
+def stop_report_multiplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop-report keys whose rows multiply by status, and by how much."""
+    return coverage.stop_report_multiplication(stop_stats_of(_feed(spark, tables_dir)))
+
+
+def route_list_coverage(spark: SparkSession, tables_dir: str,
+                        route_list=CLASSIC_ROUTE_LIST) -> DataFrame:
+    """Listed route names without weekday data, and weekday routes the list would drop."""
+    return coverage.route_list_coverage(route_stats_of(_feed(spark, tables_dir)), route_list)
+
+
+def served_stops_without_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops with weekday statistics that the stop maps cannot place."""
+    f = _feed(spark, tables_dir)
+    return coverage.served_stops_without_location(stop_stats_of(f), geometry.stop_points(f.stops))
+
+
+def routes_without_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday routes with statistics but no line, which drop out of the route maps."""
+    f = _feed(spark, tables_dir)
+    return coverage.routes_without_geometry(route_stats_of(f), route_lines_of(f))
+
+
+def frequent_routes(spark: SparkSession, tables_dir: str, max_minutes: int = 15,
+                    periods=("AM", "BASE", "PM")) -> DataFrame:
+    """Routes whose weekday median is at most ``max_minutes`` in every chosen period."""
+    return stats.frequent_routes(route_stats_of(_feed(spark, tables_dir)), max_minutes, periods)
+
+
+def headway_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday headways per feed, period and whole-minute bin."""
+    return stats.headway_histogram(period_headways_of(_feed(spark, tables_dir)))
+
+
+def direction_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday headway counts and medians of the two directions of each route and period."""
+    return stats.direction_balance(period_headways_of(_feed(spark, tables_dir)))
+
+
+def feed_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes, stops and headways with weekday service per feed and period."""
+    rows = period_headways_of(_feed(spark, tables_dir))
+    return stats.feed_period_summary(rows, stats.route_stats(rows))
+
+
+def approx_route_median_headway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based median weekday headway per feed, period and route."""
+    return stats.approx_route_median(period_headways_of(_feed(spark, tables_dir)))
+
+
+def approx_stops_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct stops with a weekday headway per route and period."""
+    return stats.approx_stops_per_route(period_headways_of(_feed(spark, tables_dir)))
+
+
+# --- feeds and deliveries -------------------------------------------------------------------
+
+
+def feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and service span of every feed."""
+    f = _feed(spark, tables_dir)
+    return profile.feed_summary(f.agency, f.routes, f.trips, f.stops, f.stop_times, f.calendar,
+                                f.calendar_dates)
+
+
+def late_feed_deliveries(spark: SparkSession, tables_dir: str,
+                         max_delay_seconds: int = versions.DEFAULT_MAX_DELAY_SECONDS) -> DataFrame:
+    """Deliveries received long after publication."""
+    return versions.late_deliveries(_feed(spark, tables_dir).feed_arrivals, max_delay_seconds)
+
+
+def agency_feed_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each agency's delivered versions with their service span and current flag."""
+    f = _feed(spark, tables_dir)
+    return versions.agency_feed_timeline(f.feed_arrivals, f.calendar, f.calendar_dates)
+
+
+def route_headway_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday route medians of each feed version next to its predecessor's."""
+    f = _feed(spark, tables_dir)
+    return versions.route_headway_change(route_stats_of(f), f.feed_arrivals)
+
+
+def current_route_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekday route report of each agency's current feed version."""
+    f = _feed(spark, tables_dir)
+    current = versions.current_feed_versions(f.feed_arrivals).select("agency_slug", "feed_id")
+    report = reports.route_report(route_stats_of(f))
+    return report.join(current, "feed_id").select("agency_slug", *reports.ROUTE_REPORT_COLUMNS)

@@ -32,9 +32,9 @@ WHERE c.service_id IS NOT NULL
                     HAVING count(operating_days) = 0)
 """
 
-CLOCK_SECONDS = ("CAST(split_part({c}, ':', 1) AS BIGINT) * 3600 "
-                 "+ CAST(split_part({c}, ':', 2) AS BIGINT) * 60 "
-                 "+ CAST(split_part({c}, ':', 3) AS BIGINT)")
+CLOCK_SECONDS = ("TRY_CAST(split_part({c}, ':', 1) AS BIGINT) * 3600 "
+                 "+ TRY_CAST(split_part({c}, ':', 2) AS BIGINT) * 60 "
+                 "+ TRY_CAST(split_part({c}, ':', 3) AS BIGINT)")
 CLOCK_MATCH = "regexp_full_match({c}, '[0-9]+:[0-9]{{2}}:[0-9]{{2}}')"
 
 
@@ -309,3 +309,345 @@ SELECT feed_id, 'stops' AS kind, period, count(*) AS features FROM stop_rows GRO
 UNION ALL
 SELECT feed_id, 'routes' AS kind, period, count(*) AS features FROM route_rows GROUP BY ALL
 """)
+
+
+STRICT_CLOCK = ("({c} IS NOT NULL AND " + CLOCK_MATCH + " AND TRY_CAST(split_part({c}, ':', 2) AS INT) < 60"
+                " AND TRY_CAST(split_part({c}, ':', 3) AS INT) < 60)")
+
+QUARANTINE_STOP_TIMES_SQL = """
+WITH copies AS (
+  SELECT feed_id, trip_id, arrival_time, departure_time, stop_id, stop_sequence, count(*) AS n
+  FROM stop_times GROUP BY ALL
+),
+judged AS (
+  SELECT c.*,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM trips t WHERE t.feed_id = c.feed_id AND t.trip_id = c.trip_id)
+           THEN 'unknown_trip'
+         WHEN c.departure_time IS NULL THEN 'no_departure_time'
+         WHEN NOT """ + STRICT_CLOCK.format(c="c.departure_time") + """ THEN 'bad_clock'
+         WHEN NOT EXISTS (SELECT 1 FROM stops s WHERE s.feed_id = c.feed_id AND s.stop_id = c.stop_id)
+           THEN 'unknown_stop'
+    END AS reason
+  FROM copies c
+)
+SELECT feed_id, trip_id, stop_id, stop_sequence, departure_time, coalesce(reason, 'duplicate') AS reason
+FROM judged, range(CAST(CASE WHEN reason IS NULL THEN n - 1 ELSE n END AS BIGINT)) r
+"""
+
+FEED_REFERENCE_CHECK_SQL = """
+SELECT * FROM (
+  SELECT feed_id, 'trip_route' AS "check", count(*) AS rows FROM trips t
+  WHERE NOT EXISTS (SELECT 1 FROM routes r WHERE r.feed_id = t.feed_id AND r.route_id = t.route_id)
+  GROUP BY feed_id
+  UNION ALL
+  SELECT feed_id, 'trip_service', count(*) FROM trips t
+  WHERE NOT EXISTS (SELECT 1 FROM calendar c WHERE c.feed_id = t.feed_id AND c.service_id = t.service_id)
+    AND NOT EXISTS (SELECT 1 FROM calendar_dates d WHERE d.feed_id = t.feed_id AND d.service_id = t.service_id)
+  GROUP BY feed_id
+  UNION ALL
+  SELECT feed_id, 'trip_shape', count(*) FROM trips t WHERE t.shape_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM shapes s WHERE s.feed_id = t.feed_id AND s.shape_id = t.shape_id)
+  GROUP BY feed_id
+  UNION ALL
+  SELECT feed_id, 'event_trip', count(*) FROM stop_times e
+  WHERE NOT EXISTS (SELECT 1 FROM trips t WHERE t.feed_id = e.feed_id AND t.trip_id = e.trip_id)
+  GROUP BY feed_id
+  UNION ALL
+  SELECT feed_id, 'event_stop', count(*) FROM stop_times e
+  WHERE NOT EXISTS (SELECT 1 FROM stops s WHERE s.feed_id = e.feed_id AND s.stop_id = e.stop_id)
+  GROUP BY feed_id
+) WHERE rows > 0
+"""
+
+ROUTE_NAME_COLLISIONS_SQL = """
+SELECT feed_id, route_short_name, list_sort(list(DISTINCT route_id)) AS route_ids,
+       count(DISTINCT route_id) AS n_route_ids
+FROM routes WHERE route_short_name IS NOT NULL
+GROUP BY feed_id, route_short_name HAVING count(DISTINCT route_id) >= 2
+"""
+
+_DATE_OK = "(regexp_full_match({c}, '[0-9]{{8}}') AND try_strptime({c}, '%Y%m%d') IS NOT NULL)"
+
+CALENDAR_VALIDATION_SQL = """
+WITH c AS (
+  SELECT *, count(*) OVER (PARTITION BY feed_id, service_id) AS n_rows,
+         CASE WHEN """ + _DATE_OK.format(c="start_date") + """ THEN strptime(start_date, '%Y%m%d') END AS s,
+         CASE WHEN """ + _DATE_OK.format(c="end_date") + """ THEN strptime(end_date, '%Y%m%d') END AS e
+  FROM calendar
+),
+p AS (
+  SELECT feed_id, service_id, concat_ws(',',
+    CASE WHEN operating_days IS NULL THEN 'no_day_code' END,
+    CASE WHEN operating_days IS NOT NULL AND operating_days NOT IN ('smuwtfa', 'muwtf', 'a', 's')
+          AND NOT (length(operating_days) > 0
+                   AND regexp_full_match(operating_days, 's?m?u?w?t?f?a?'))
+         THEN 'unknown_day_code' END,
+    CASE WHEN s IS NULL THEN 'bad_start_date' END,
+    CASE WHEN e IS NULL THEN 'bad_end_date' END,
+    CASE WHEN e < s THEN 'end_before_start' END,
+    CASE WHEN monday IS NULL OR tuesday IS NULL OR wednesday IS NULL OR thursday IS NULL
+          OR friday IS NULL OR saturday IS NULL OR sunday IS NULL THEN 'flag_missing' END,
+    CASE WHEN n_rows > 1 THEN 'duplicate_service' END) AS problems
+  FROM c
+)
+SELECT * FROM p WHERE problems <> ''
+"""
+
+SHAPE_VALIDATION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM (SELECT feed_id, shape_id, shape_pt_sequence, shape_pt_lat,
+                                          shape_pt_lon FROM shapes)),
+seqs AS (SELECT feed_id, shape_id, shape_pt_sequence, count(*) AS n FROM d GROUP BY ALL)
+SELECT s.feed_id, s.shape_id, count(*) AS points,
+       count(*) FILTER (WHERE shape_pt_lat IS NULL OR shape_pt_lon IS NULL) AS null_coords,
+       count(*) - (SELECT count(*) FROM d WHERE d.feed_id IS NOT DISTINCT FROM s.feed_id
+                     AND d.shape_id IS NOT DISTINCT FROM s.shape_id) AS repeated_rows,
+       (SELECT count(*) FROM seqs q WHERE q.feed_id IS NOT DISTINCT FROM s.feed_id
+          AND q.shape_id IS NOT DISTINCT FROM s.shape_id AND q.shape_pt_sequence IS NOT NULL
+          AND q.n >= 2) AS repeated_sequences
+FROM shapes s GROUP BY s.feed_id, s.shape_id
+"""
+
+CLOCK_QUALITY_SQL = """
+WITH x AS (
+  SELECT feed_id, departure_time AS d, """ + STRICT_CLOCK.format(c="departure_time") + """ AS ok
+  FROM stop_times
+)
+SELECT feed_id, count(*) AS events,
+       count(*) FILTER (WHERE d IS NULL) AS untimed,
+       count(*) FILTER (WHERE d IS NOT NULL AND NOT ok) AS unparseable,
+       count(*) FILTER (WHERE ok AND TRY_CAST(split_part(d, ':', 1) AS BIGINT) >= 24) AS past_midnight,
+       count(*) FILTER (WHERE ok AND """ + CLOCK_SECONDS.format(c="d") + """ >= 100800) AS past_28h,
+       count(*) FILTER (WHERE ok AND length(split_part(d, ':', 1)) = 1) AS unpadded_hours
+FROM x GROUP BY feed_id
+"""
+
+SERVICE_SPAN_SQL = WEEKDAY_HEADWAY_CTES + """
+SELECT feed_id, route_id, direction_id, stop_id, CAST(min(dep_seconds) AS INTEGER) AS first_seconds,
+       CAST(max(dep_seconds) AS INTEGER) AS last_seconds, count(DISTINCT dep_seconds) AS departures
+FROM parsed GROUP BY ALL
+"""
+
+LONG_GAPS_SQL = headway_ctes(_services_sql("weekday"), cap_minutes=None) + """
+SELECT feed_id, route_id, count(*) AS long_gaps, max(headway_min) AS longest_min
+FROM headways WHERE gap_seconds >= 14400 GROUP BY ALL
+"""
+
+UNSERVED_STOPS_SQL = WEEKDAY_HEADWAY_CTES + """
+SELECT DISTINCT s.feed_id, s.stop_id FROM stops s
+WHERE (s.location_type IS NULL OR s.location_type = 0)
+  AND NOT EXISTS (SELECT 1 FROM parsed p WHERE p.feed_id = s.feed_id AND p.stop_id = s.stop_id)
+"""
+
+TRIPS_PER_HOUR_SQL = WEEKDAY_HEADWAY_CTES + """,
+timed AS (
+  SELECT feed_id, trip_id, stop_sequence, """ + CLOCK_SECONDS.format(c="departure_time") + """ AS sec
+  FROM stop_times WHERE """ + CLOCK_MATCH.format(c="departure_time") + """ AND stop_sequence IS NOT NULL
+),
+starts AS (
+  SELECT feed_id, trip_id, arg_min(sec, (stop_sequence, sec)) AS start FROM timed GROUP BY ALL
+)
+SELECT x.feed_id, x.route_id, x.direction_id, CAST(floor(s.start / 3600) AS INTEGER) AS hour,
+       count(DISTINCT x.trip_id) AS trips
+FROM starts s JOIN trip_context x ON x.feed_id = s.feed_id AND x.trip_id = s.trip_id
+WHERE x.route_id IS NOT NULL AND x.direction_id IS NOT NULL
+GROUP BY ALL
+"""
+
+DUPLICATE_DEPARTURES_SQL = WEEKDAY_HEADWAY_CTES + """,
+events AS (
+  SELECT t.feed_id, r.route_short_name AS route_id, t.direction_id, s.stop_id, s.departure_time,
+         coalesce(c.events_and_status, '') AS status
+  FROM stop_times s
+  JOIN trips t ON t.feed_id = s.feed_id AND t.trip_id = s.trip_id
+  JOIN routes r ON r.feed_id = t.feed_id AND r.route_id = t.route_id
+  JOIN calendar c ON c.feed_id = t.feed_id AND c.service_id = t.service_id
+  WHERE (t.feed_id, t.service_id) IN (SELECT (feed_id, service_id) FROM chosen_services)
+    AND r.route_short_name IS NOT NULL AND t.direction_id IS NOT NULL AND s.stop_id IS NOT NULL
+    AND s.departure_time IS NOT NULL
+),
+per_time AS (
+  SELECT feed_id, route_id, direction_id, stop_id, departure_time, count(*) AS n,
+         count(DISTINCT status) AS k
+  FROM events GROUP BY ALL
+),
+zeros AS (SELECT feed_id, route_id, count(*) AS z FROM headways WHERE gap_seconds = 0 GROUP BY ALL)
+SELECT p.feed_id, p.route_id, CAST(sum(n) AS BIGINT) AS events,
+       CAST(sum(k) AS BIGINT) AS distinct_departures,
+       CAST(coalesce(any_value(z.z), 0) AS BIGINT) AS zero_headways,
+       count(*) FILTER (WHERE k >= 2) AS same_time_statuses
+FROM per_time p LEFT JOIN zeros z ON z.feed_id = p.feed_id AND z.route_id = p.route_id
+GROUP BY p.feed_id, p.route_id
+"""
+
+STOP_REPORT_MULTIPLICATION_SQL = (WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE
+                                  + ", stop_stats AS (" + STOP_STATS_SELECT + "),\n" + """
+per_period AS (SELECT feed_id, route_id, direction_id, stop_id, period, count(*) AS n
+               FROM stop_stats GROUP BY ALL)
+SELECT s.feed_id, s.route_id, s.direction_id, s.stop_id, count(DISTINCT s.status) AS statuses,
+       (SELECT CAST(product(n) AS BIGINT) FROM per_period p WHERE p.feed_id = s.feed_id
+          AND p.route_id = s.route_id AND p.direction_id = s.direction_id
+          AND p.stop_id = s.stop_id) AS report_rows
+FROM stop_stats s GROUP BY s.feed_id, s.route_id, s.direction_id, s.stop_id
+""")
+
+_WEEKDAY_ROUTE_STATS_CTES = (WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE + ", route_stats AS ("
+                             + ROUTE_STATS_SELECT + ")")
+
+HEADWAY_HISTOGRAM_SQL = WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE + """
+SELECT feed_id, period, CAST(floor(gap_seconds / 60) AS INTEGER) AS bin_minute, count(*) AS headways
+FROM period_headways GROUP BY ALL
+"""
+
+DIRECTION_BALANCE_SQL = WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE + """
+SELECT feed_id, period, route_id,
+       count(*) FILTER (WHERE direction_id = 0) AS dir0_headways,
+       count(*) FILTER (WHERE direction_id = 1) AS dir1_headways,
+       CAST(round_even(median(gap_seconds) FILTER (WHERE direction_id = 0) / 60.0::DOUBLE, 0) AS BIGINT)
+         AS dir0_median,
+       CAST(round_even(median(gap_seconds) FILTER (WHERE direction_id = 1) / 60.0::DOUBLE, 0) AS BIGINT)
+         AS dir1_median
+FROM period_headways WHERE direction_id IN (0, 1) GROUP BY ALL
+"""
+
+FEED_PERIOD_SUMMARY_SQL = _WEEKDAY_ROUTE_STATS_CTES + """,
+counts AS (SELECT feed_id, period, count(DISTINCT route_id) AS routes,
+                  count(DISTINCT stop_id) AS stops, count(*) AS headways
+           FROM period_headways GROUP BY ALL),
+meds AS (SELECT feed_id, period, median(median_headway)::DOUBLE AS m FROM route_stats GROUP BY ALL)
+SELECT c.feed_id, c.period, routes, stops, headways, m AS median_of_route_medians
+FROM counts c LEFT JOIN meds USING (feed_id, period)
+"""
+
+FREQUENT_ROUTES_SQL = _WEEKDAY_ROUTE_STATS_CTES + """
+SELECT feed_id, route_id, max(median_headway) AS worst_median
+FROM route_stats WHERE period IN ('AM', 'BASE', 'PM')
+GROUP BY ALL
+HAVING count(DISTINCT period) FILTER (WHERE median_headway <= 15) = 3
+"""
+
+ROUTES_WITHOUT_GEOMETRY_SQL = (_WEEKDAY_ROUTE_STATS_CTES + ", " + _ROUTE_LINES_CTE + """
+SELECT feed_id, route_id, count(DISTINCT period) AS periods FROM route_stats s
+WHERE NOT EXISTS (SELECT 1 FROM route_lines l WHERE l.feed_id = s.feed_id AND l.route_id = s.route_id)
+GROUP BY ALL
+""")
+
+SERVED_STOPS_WITHOUT_LOCATION_SQL = (WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE
+                                     + ", stop_stats AS (" + STOP_STATS_SELECT + "),\n" + """
+served AS (SELECT feed_id, stop_id, count(*) AS stat_rows FROM stop_stats GROUP BY ALL),
+listing AS (
+  SELECT feed_id, stop_id, bool_or(coalesce(stop_lon IS NOT NULL AND stop_lat IS NOT NULL
+                AND NOT (stop_lon = 0 AND stop_lat = 0)
+                AND stop_lat BETWEEN -90 AND 90 AND stop_lon BETWEEN -180 AND 180, false)) AS located
+  FROM stops GROUP BY ALL
+)
+SELECT s.feed_id, s.stop_id, CASE WHEN l.located IS NULL THEN 'missing' ELSE 'unlocated' END AS problem,
+       s.stat_rows
+FROM served s LEFT JOIN listing l USING (feed_id, stop_id)
+WHERE l.located IS NULL OR NOT l.located
+""")
+
+_CURRENT_CTE = """
+per_feed AS (
+  SELECT agency_slug, feed_id, max(feed_version) AS feed_version, max(published_at) AS published_at,
+         count(*) AS deliveries, min(received_at) AS first_received_at
+  FROM feed_arrivals GROUP BY agency_slug, feed_id
+),
+current_versions AS (
+  SELECT agency_slug, feed_id, feed_version, published_at, first_received_at, deliveries FROM (
+    SELECT *, row_number() OVER (PARTITION BY agency_slug ORDER BY feed_version DESC NULLS LAST,
+                                 published_at DESC NULLS LAST, feed_id DESC) AS rk
+    FROM per_feed) WHERE rk = 1
+)
+"""
+
+CURRENT_FEED_VERSIONS_SQL = "WITH " + _CURRENT_CTE + "SELECT * FROM current_versions"
+
+DISTINCT_FEED_ARCHIVES_SQL = """
+SELECT feed_id, archive_sha256, count(*) AS deliveries, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at,
+       arg_min(archive_bytes, (received_at, delivery_id)) AS archive_bytes
+FROM feed_arrivals GROUP BY feed_id, archive_sha256
+"""
+
+LATE_FEED_DELIVERIES_SQL = """
+SELECT delivery_id, feed_id, agency_slug, published_at, received_at,
+       CAST(floor((epoch_us(received_at) - epoch_us(published_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM feed_arrivals
+WHERE published_at IS NULL OR epoch_us(received_at) - epoch_us(published_at) > 86400 * 1000000
+"""
+
+_SPAN_CTE = """
+span AS (
+  SELECT feed_id, min(lo) AS first_service_date, max(hi) AS last_service_date FROM (
+    SELECT feed_id,
+           CASE WHEN """ + _DATE_OK.format(c="start_date") + """ THEN strptime(start_date, '%Y%m%d')::DATE END AS lo,
+           CASE WHEN """ + _DATE_OK.format(c="end_date") + """ THEN strptime(end_date, '%Y%m%d')::DATE END AS hi
+    FROM calendar
+    UNION ALL
+    SELECT feed_id, CASE WHEN """ + _DATE_OK.format(c="date") + """ THEN strptime(date, '%Y%m%d')::DATE END,
+           CASE WHEN """ + _DATE_OK.format(c="date") + """ THEN strptime(date, '%Y%m%d')::DATE END
+    FROM calendar_dates) GROUP BY feed_id
+)
+"""
+
+FEED_SUMMARY_SQL = "WITH " + _SPAN_CTE + """,
+feeds AS (
+  SELECT feed_id FROM agency UNION SELECT feed_id FROM routes UNION SELECT feed_id FROM trips
+  UNION SELECT feed_id FROM stops UNION SELECT feed_id FROM stop_times
+  UNION SELECT feed_id FROM calendar UNION SELECT feed_id FROM calendar_dates
+)
+SELECT f.feed_id,
+  coalesce((SELECT count(DISTINCT agency_id) FROM agency a WHERE a.feed_id = f.feed_id), 0) AS agencies,
+  coalesce((SELECT count(DISTINCT route_id) FROM routes a WHERE a.feed_id = f.feed_id), 0) AS routes,
+  coalesce((SELECT count(DISTINCT trip_id) FROM trips a WHERE a.feed_id = f.feed_id), 0) AS trips,
+  coalesce((SELECT count(DISTINCT stop_id) FROM stops a WHERE a.feed_id = f.feed_id), 0) AS stops,
+  coalesce((SELECT count(DISTINCT service_id) FROM (SELECT feed_id, service_id FROM calendar
+            UNION ALL SELECT feed_id, service_id FROM calendar_dates) a WHERE a.feed_id = f.feed_id), 0)
+    AS services,
+  coalesce((SELECT count(*) FROM stop_times a WHERE a.feed_id = f.feed_id), 0) AS stop_events,
+  s.first_service_date, s.last_service_date
+FROM feeds f LEFT JOIN span s USING (feed_id)
+"""
+
+AGENCY_FEED_TIMELINE_SQL = "WITH " + _CURRENT_CTE + ", " + _SPAN_CTE + """
+SELECT p.agency_slug, p.feed_id, p.feed_version,
+       row_number() OVER (PARTITION BY p.agency_slug ORDER BY p.feed_version DESC NULLS LAST,
+                          p.feed_id DESC) AS version_rank,
+       s.first_service_date, s.last_service_date,
+       EXISTS (SELECT 1 FROM current_versions c WHERE c.feed_id = p.feed_id
+               AND c.agency_slug = p.agency_slug) AS is_current
+FROM per_feed p LEFT JOIN span s USING (feed_id)
+"""
+
+ROUTE_HEADWAY_CHANGE_SQL = _WEEKDAY_ROUTE_STATS_CTES + """,
+versions AS (SELECT DISTINCT agency_slug, feed_id, feed_version FROM feed_arrivals),
+pairs AS (
+  SELECT * FROM (SELECT agency_slug, feed_id, lag(feed_id) OVER (PARTITION BY agency_slug
+                   ORDER BY feed_version, feed_id) AS previous_feed_id FROM versions)
+  WHERE previous_feed_id IS NOT NULL
+),
+new AS (SELECT p.*, s.period, s.route_id, s.median_headway AS new_median, s.departures AS new_departures
+        FROM pairs p JOIN route_stats s ON s.feed_id = p.feed_id),
+old AS (SELECT p.*, s.period, s.route_id, s.median_headway AS old_median, s.departures AS old_departures
+        FROM pairs p JOIN route_stats s ON s.feed_id = p.previous_feed_id)
+SELECT coalesce(n.agency_slug, o.agency_slug) AS agency_slug, coalesce(n.feed_id, o.feed_id) AS feed_id,
+       coalesce(n.previous_feed_id, o.previous_feed_id) AS previous_feed_id,
+       coalesce(n.period, o.period) AS period, coalesce(n.route_id, o.route_id) AS route_id,
+       old_median, new_median, new_median - old_median AS median_change, old_departures, new_departures
+FROM new n FULL JOIN old o ON n.feed_id = o.feed_id AND n.period = o.period AND n.route_id = o.route_id
+"""
+
+CURRENT_ROUTE_REPORT_SQL = ("WITH " + _CURRENT_CTE + ", report AS ("
+                            + WEEKDAY_ROUTE_REPORT_SQL + ")\n"
+                            "SELECT c.agency_slug, r.* FROM report r JOIN current_versions c "
+                            "USING (feed_id)")
+
+HOT_FEED_ROUTE_STATS_SQL = _WEEKDAY_ROUTE_STATS_CTES + """,
+hot AS (SELECT feed_id FROM stop_times GROUP BY feed_id ORDER BY count(*) DESC, feed_id LIMIT 1)
+SELECT * FROM route_stats WHERE feed_id IN (SELECT feed_id FROM hot)
+"""
+
+DAY_TYPE_ROUTE_STATS_SQL = " UNION ALL ".join(
+    "SELECT feed_id, '" + dt + "' AS day_type, * EXCLUDE (feed_id) FROM ("
+    + headway_ctes(_services_sql(dt)) + PARITY_PERIODS_CTE + ROUTE_STATS_SELECT + ")"
+    for dt in ("weekday", "saturday", "sunday", "holiday"))
