@@ -14,7 +14,9 @@ from cadence.config import (CORRECTED, HOLIDAY, PARITY, SATURDAY, SUNDAY, WEEKDA
 from cadence.operators import headways as hw
 from cadence.operators import (coverage, geometry, profile, quality, reports, services, stats,
                                versions)
-from cadence.plans import exports
+from cadence.plans import exports, refresh
+from cadence.sources import ingest
+from cadence.streaming import arrivals, stop_events
 from cadence.plans.workspace import work_dir
 from cadence.sources.tables import FeedTables
 
@@ -407,3 +409,53 @@ def current_route_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = versions.current_feed_versions(f.feed_arrivals).select("agency_slug", "feed_id")
     report = reports.route_report(route_stats_of(f))
     return report.join(current, "feed_id").select("agency_slug", *reports.ROUTE_REPORT_COLUMNS)
+
+
+# --- landing, streams and incremental stores -------------------------------------------------
+
+
+def _glob(tables_dir: str, name: str) -> str:
+    return tables_dir.rstrip("/") + "/" + name + ".parquet*"
+
+
+def ingest_feed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land every raw table as typed per-feed tables with quarantine; rows read/kept/quarantined."""
+    return ingest.ingest_feed_tables(spark, _feed(spark, tables_dir),
+                                     out_dir or work_dir(spark, "landing"))
+
+
+def resume_ingest_after_stop(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Land delivered feeds in order of first delivery, resuming a landing that was stopped."""
+    return ingest.resume_ingest(spark, _feed(spark, tables_dir),
+                                out_dir or work_dir(spark, "resumable_landing"))
+
+
+def current_feed_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The newest delivered version of each agency, maintained by a stream over the log."""
+    store = arrivals.maintain_current_versions(spark, _glob(tables_dir, "feed_arrivals"),
+                                               out_dir or work_dir(spark, "current_versions"))
+    return store.read()
+
+
+def distinct_feed_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming dedupe of the delivery log: one row per distinct archive."""
+    store = arrivals.maintain_distinct_archives(spark, _glob(tables_dir, "feed_arrivals"),
+                                                out_dir or work_dir(spark, "archives"))
+    return store.read()
+
+
+def streamed_route_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weekday route statistics maintained from stop events read as a stream."""
+    store = stop_events.maintain_route_stats(spark, _feed(spark, tables_dir),
+                                             _glob(tables_dir, "stop_times"),
+                                             out_dir or work_dir(spark, "streamed_route_stats"))
+    return store.read()
+
+
+def refresh_reports_for_new_feeds(spark: SparkSession, tables_dir: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Weekday route statistics of all current feeds, kept incrementally as deliveries arrive."""
+    store = refresh.refresh_route_stats(spark, tables_dir, _glob(tables_dir, "feed_arrivals"),
+                                        out_dir or work_dir(spark, "refresh"))
+    return store.read()

@@ -573,7 +573,7 @@ LATE_FEED_DELIVERIES_SQL = """
 SELECT delivery_id, feed_id, agency_slug, published_at, received_at,
        CAST(floor((epoch_us(received_at) - epoch_us(published_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM feed_arrivals
-WHERE published_at IS NULL OR epoch_us(received_at) - epoch_us(published_at) > 86400 * 1000000
+WHERE published_at IS NULL OR epoch_us(received_at) - epoch_us(published_at) > 86400000000::BIGINT
 """
 
 _SPAN_CTE = """
@@ -651,3 +651,34 @@ DAY_TYPE_ROUTE_STATS_SQL = " UNION ALL ".join(
     "SELECT feed_id, '" + dt + "' AS day_type, * EXCLUDE (feed_id) FROM ("
     + headway_ctes(_services_sql(dt)) + PARITY_PERIODS_CTE + ROUTE_STATS_SELECT + ")"
     for dt in ("weekday", "saturday", "sunday", "holiday"))
+
+STREAMED_ROUTE_STATS_SQL = WEEKDAY_ROUTE_STATS_SQL
+
+REFRESH_REPORTS_FOR_NEW_FEEDS_SQL = (_WEEKDAY_ROUTE_STATS_CTES + ", " + _CURRENT_CTE
+                                     + "SELECT * FROM route_stats WHERE feed_id IN "
+                                       "(SELECT feed_id FROM current_versions)")
+
+_COUNT_CHECKS = {
+    "agency": "TRUE",
+    "calendar": "service_id IS NOT NULL AND (start_date IS NULL OR " + _DATE_OK.format(c="start_date")
+                + ") AND (end_date IS NULL OR " + _DATE_OK.format(c="end_date") + ")",
+    "calendar_dates": "service_id IS NOT NULL AND date IS NOT NULL AND exception_type IN (1, 2) AND "
+                      + _DATE_OK.format(c="date"),
+    "routes": "route_id IS NOT NULL",
+    "trips": "trip_id IS NOT NULL AND route_id IS NOT NULL AND service_id IS NOT NULL",
+    "stop_times": "trip_id IS NOT NULL AND stop_id IS NOT NULL AND stop_sequence IS NOT NULL AND "
+                  "(arrival_time IS NULL OR " + STRICT_CLOCK.format(c="arrival_time") + ") AND "
+                  "(departure_time IS NULL OR " + STRICT_CLOCK.format(c="departure_time") + ")",
+    "stops": "stop_id IS NOT NULL",
+    "shapes": "shape_id IS NOT NULL AND shape_pt_sequence IS NOT NULL AND shape_pt_lat IS NOT NULL "
+              "AND shape_pt_lon IS NOT NULL",
+}
+
+INGEST_FEED_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT feed_id, '{t}' AS table_name, count(*) AS rows_read, "
+    f"count(*) FILTER (WHERE coalesce({cond}, false)) AS rows_kept, "
+    f"count(*) FILTER (WHERE NOT coalesce({cond}, false)) AS rows_quarantined "
+    f"FROM {t} GROUP BY feed_id" for t, cond in _COUNT_CHECKS.items())
+
+RESUME_INGEST_AFTER_STOP_SQL = ("SELECT * FROM (" + INGEST_FEED_TABLES_SQL + ") WHERE feed_id IN "
+                                "(SELECT feed_id FROM feed_arrivals)")

@@ -86,3 +86,22 @@ class FeedTables:
 
 def feed_tables(spark: SparkSession, root: str) -> FeedTables:
     return FeedTables(spark, root)
+
+
+class FeedSubset(FeedTables):
+    """The same tables restricted to the feeds of ``feeds`` (a one-column DataFrame).
+
+    The restriction is a semi join on ``feed_id``; on tables partitioned by feed it becomes
+    partition pruning, so recomputing a few feeds reads only their files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, feeds: DataFrame):
+        super().__init__(spark, root)
+        self._feeds = feeds.select("feed_id").distinct()
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            full = self.spark.read.parquet(table_path(self.root, name))
+            self._cache[name] = (full if name == "feed_arrivals"
+                                 else full.join(self._feeds, "feed_id", "left_semi"))
+        return self._cache[name]
