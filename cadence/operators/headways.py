@@ -81,6 +81,7 @@ def timed_departures(feed: FeedTables, services: DataFrame, profile: Profile = P
     ctx = trip_context(feed, services, profile, tags)
     return (events.join(ctx, ["feed_id", "trip_id"])
             .select(*tags, *SERIES_KEY, "departure_time", "status", "dep_seconds")
+            .repartition(*tags, *SERIES_KEY)
             .distinct())
 
 

@@ -183,36 +183,55 @@ def ingest_feed_tables(spark: SparkSession, raw: FeedTables, root: str) -> DataF
 
 
 def first_deliveries(arrivals: DataFrame) -> DataFrame:
-    """(feed_id, first_received_at, delivery_day) of every delivered feed."""
-    return (arrivals.groupBy("feed_id").agg(F.min("received_at").alias("first_received_at"))
-            .withColumn("delivery_day", F.to_date("first_received_at")))
+    """(feed_id, first_received_at) of every delivered feed."""
+    return arrivals.groupBy("feed_id").agg(F.min("received_at").alias("first_received_at"))
 
 
-def resume_ingest(spark: SparkSession, raw: FeedTables, root: str,
+def delivery_batches(firsts: DataFrame, batches: int) -> DataFrame:
+    """(feed_id, first_received_at, batch): feeds cut into ``batches`` runs of first delivery.
+
+    Batch bounds are quantiles of the first-delivery time, taken with a distributed sketch, so
+    only ``batches - 1`` bounds ever reach the driver however many feeds there are. Batch 0
+    holds the earliest deliveries.
+    """
+    epoch = F.unix_micros("first_received_at").cast("double")
+    cuts = [i / batches for i in range(1, batches)]
+    bounds = sorted(set(firsts.select(epoch.alias("_t")).approxQuantile("_t", cuts, 0.001)))
+    batch = F.lit(0)
+    for b in bounds:
+        batch = batch + F.when(epoch > b, 1).otherwise(0)
+    return firsts.withColumn("batch", batch)
+
+
+def resume_ingest(spark: SparkSession, raw: FeedTables, root: str, batches: int = 4,
                   max_batches: int | None = None) -> DataFrame | None:
-    """Land delivered feeds day by day of first delivery, skipping feeds already finished.
+    """Land delivered feeds in order of first delivery, skipping feeds already finished.
 
-    Each delivery day is one landing attempt, recorded in the ledger when done, so the job can
-    be stopped at any point and started again with the same ``root``. ``max_batches`` caps the
-    days landed in this run (the rest wait for the next run). The loop runs over days, a short
-    list of dates collected once; every day's work is a distributed landing of all its feeds.
+    Feeds are cut into ``batches`` runs of first-delivery time; each run is one landing attempt,
+    recorded in the ledger when done, so the job can be stopped at any point and started again
+    with the same ``root``. The loop runs a fixed number of times whatever the feed count, and
+    every run is a distributed landing of all its feeds. ``max_batches`` stops after that many
+    attempts in this run (the rest wait for the next run).
     """
     landing = Landing(spark, root)
     firsts = first_deliveries(raw.feed_arrivals)
-    days = [r["delivery_day"] for r in
-            firsts.select("delivery_day").distinct().orderBy("delivery_day").collect()]
+    planned = delivery_batches(firsts, batches).cache()
     done = 0
-    for day in days:
+    for b in range(batches):
         if max_batches is not None and done >= max_batches:
             break
-        todo = firsts.where(F.col("delivery_day") == F.lit(day)).select("feed_id")
+        todo = planned.where(F.col("batch") == b).select("feed_id")
         led = landing.ledger()
         if led is not None:
             todo = todo.join(led.select("feed_id"), "feed_id", "left_anti")
+        todo = todo.cache()
         if todo.isEmpty():
+            todo.unpersist()
             continue
-        landing.land(raw, todo.cache())
+        landing.land(raw, todo)
+        todo.unpersist()
         done += 1
+    planned.unpersist()
     counts = landing.counts()
     if counts is None:
         return None
