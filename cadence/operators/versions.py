@@ -100,7 +100,9 @@ def agency_feed_timeline(arrivals: DataFrame, calendar: DataFrame,
 
 def consecutive_versions(arrivals: DataFrame) -> DataFrame:
     """(agency_slug, feed_id, previous_feed_id) for every version that has a predecessor."""
-    per_feed = arrivals.select("agency_slug", "feed_id", "feed_version").distinct()
+    # A feed redelivered with its version left blank keeps the version its other rows give.
+    per_feed = (arrivals.groupBy("agency_slug", "feed_id")
+                .agg(F.max("feed_version").alias("feed_version")))
     order = Window.partitionBy("agency_slug").orderBy("feed_version", "feed_id")
     return (per_feed.withColumn("previous_feed_id", F.lag("feed_id").over(order))
             .where(F.col("previous_feed_id").isNotNull())

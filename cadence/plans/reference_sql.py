@@ -620,7 +620,8 @@ FROM per_feed p LEFT JOIN span s USING (feed_id)
 """
 
 ROUTE_HEADWAY_CHANGE_SQL = _WEEKDAY_ROUTE_STATS_CTES + """,
-versions AS (SELECT DISTINCT agency_slug, feed_id, feed_version FROM feed_arrivals),
+versions AS (SELECT agency_slug, feed_id, max(feed_version) AS feed_version FROM feed_arrivals
+             GROUP BY agency_slug, feed_id),
 pairs AS (
   SELECT * FROM (SELECT agency_slug, feed_id, lag(feed_id) OVER (PARTITION BY agency_slug
                    ORDER BY feed_version, feed_id) AS previous_feed_id FROM versions)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S = T.StringType()
@@ -61,6 +62,24 @@ FEED_ARRIVALS_SCHEMA = T.StructType([
 ])
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """The table's known columns by name; a column the file lacks is a typed null.
+
+    Optional GTFS columns (such as the agency's ``operating_days`` and ``events_and_status``)
+    may be absent from a feed's files. Present columns pass unchanged, so the projection costs
+    nothing and the scan still reads only the columns a job uses.
+    """
+    schema = RAW_SCHEMAS.get(name) or (FEED_ARRIVALS_SCHEMA if name == "feed_arrivals" else None)
+    if schema is None:
+        return df
+    present = set(df.columns)
+    if all(f.name in present for f in schema.fields):
+        return df
+    cols = [F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schema.fields]
+    return df.select(*cols, *[c for c in df.columns if c not in {f.name for f in schema.fields}])
+
+
 def table_path(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name + ".parquet"
 
@@ -75,7 +94,8 @@ class FeedTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(table_path(self.root, name))
+            self._cache[name] = conform(self.spark.read.parquet(table_path(self.root, name)),
+                                        name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -101,7 +121,7 @@ class FeedSubset(FeedTables):
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            full = self.spark.read.parquet(table_path(self.root, name))
+            full = conform(self.spark.read.parquet(table_path(self.root, name)), name)
             self._cache[name] = (full if name == "feed_arrivals"
                                  else full.join(self._feeds, "feed_id", "left_semi"))
         return self._cache[name]
