@@ -8,8 +8,11 @@ Plan shape, per run over all feeds at once (``feed_id`` leads every key):
 2. Stop events joined to the trip context on (feed_id, trip_id); clocks parsed to seconds and
    unusable rows dropped before any shuffle on the series key.
 3. Distinct departures, then ``lead`` over each series ordered by seconds, clock text and status.
-   After the dedupe a series holds at most (distinct clocks x distinct statuses) rows, a bound
-   that does not grow with the number of trips, so no window partition can grow with the data.
+   The dedupe is pre-aggregated in each task and shuffled on all of its columns, so repeated
+   departures collapse before they move and a busy series spreads over many tasks by clock.
+   After it a series holds at most (distinct clocks x distinct statuses) rows, a bound that
+   does not grow with the number of trips, so the window's own shuffle is small and no window
+   partition can grow with the data.
 4. Headways below the cap, then each one placed in every period holding its earlier departure.
 """
 
@@ -81,7 +84,6 @@ def timed_departures(feed: FeedTables, services: DataFrame, profile: Profile = P
     ctx = trip_context(feed, services, profile, tags)
     return (events.join(ctx, ["feed_id", "trip_id"])
             .select(*tags, *SERIES_KEY, "departure_time", "status", "dep_seconds")
-            .repartition(*tags, *SERIES_KEY)
             .distinct())
 
 
