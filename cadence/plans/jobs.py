@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cadence.config import (CORRECTED, HOLIDAY, PARITY, SATURDAY, SUNDAY, WEEKDAY, Profile)
 from cadence.operators import headways as hw
-from cadence.operators import (coverage, geometry, profile, quality, reports, services, stats,
-                               versions)
+from cadence.operators import (coverage, geometry, profile, quality, reports, segments, services,
+                               stats, versions)
 from cadence.plans import exports, refresh
 from cadence.sources import ingest
 from cadence.streaming import arrivals, stop_events
@@ -239,6 +239,20 @@ def write_map_layers(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return exports.layer_feature_counts(spark, out_dir)
 
 
+def segment_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday headways per road segment between consecutive stops, drawn as segment maps."""
+    f = _feed(spark, tables_dir)
+    return segments.segment_map_layer(segments.segment_headways(f), f.stops)
+
+
+def write_segment_maps(spark: SparkSession, tables_dir: str,
+                       out_dir: str | None = None) -> DataFrame:
+    """Write the five weekday segment maps of every feed as GeoJSON features; count them."""
+    out_dir = out_dir or work_dir(spark, "segment_maps")
+    exports.write_features(exports.segment_features(segment_headways(spark, tables_dir)), out_dir)
+    return exports.layer_feature_counts(spark, out_dir)
+
+
 # --- checks and analyses --------------------------------------------------------------------
 
 # Route order of the classic weekday route report, the default list checked by route_list_coverage.

@@ -683,3 +683,79 @@ INGEST_FEED_TABLES_SQL = " UNION ALL ".join(
 
 RESUME_INGEST_AFTER_STOP_SQL = ("SELECT * FROM (" + INGEST_FEED_TABLES_SQL + ") WHERE feed_id IN "
                                 "(SELECT feed_id FROM feed_arrivals)")
+
+_LOCATED = ("stop_lon IS NOT NULL AND stop_lat IS NOT NULL AND NOT (stop_lon = 0 AND stop_lat = 0) "
+            "AND stop_lat BETWEEN -90 AND 90 AND stop_lon BETWEEN -180 AND 180")
+
+SEGMENT_HEADWAYS_SQL = """
+WITH chosen_services AS (""" + _services_sql("weekday") + """),
+trip_context AS (
+  SELECT DISTINCT t.feed_id, t.trip_id, r.route_short_name AS route_id, t.direction_id,
+         CAST(NULL AS VARCHAR) AS status
+  FROM trips t
+  JOIN routes r ON r.feed_id = t.feed_id AND r.route_id = t.route_id
+  WHERE (t.feed_id, t.service_id) IN (SELECT (feed_id, service_id) FROM chosen_services)
+    AND t.trip_id IS NOT NULL AND t.direction_id IS NOT NULL AND r.route_short_name IS NOT NULL
+),
+events AS (
+  SELECT s.feed_id, s.trip_id, s.stop_sequence, s.stop_id, s.departure_time,
+         x.route_id, x.direction_id, x.status
+  FROM stop_times s JOIN trip_context x ON x.feed_id = s.feed_id AND x.trip_id = s.trip_id
+  WHERE s.stop_id IS NOT NULL AND s.stop_sequence IS NOT NULL
+),
+paired AS (
+  SELECT *, lead(stop_id) OVER (
+    PARTITION BY feed_id, trip_id, route_id, direction_id, status
+    ORDER BY stop_sequence NULLS FIRST, stop_id NULLS FIRST, departure_time NULLS FIRST)
+    AS to_stop_id
+  FROM events
+),
+departures AS (
+  SELECT DISTINCT feed_id, route_id, direction_id, stop_id AS from_stop_id, to_stop_id,
+         departure_time, status,
+         """ + CLOCK_SECONDS.format(c="departure_time") + """ AS dep_seconds
+  FROM paired
+  WHERE to_stop_id IS NOT NULL AND to_stop_id <> stop_id AND departure_time IS NOT NULL
+    AND """ + CLOCK_MATCH.format(c="departure_time") + """
+),
+led AS (
+  SELECT *, lead(dep_seconds) OVER (
+    PARTITION BY feed_id, route_id, direction_id, from_stop_id, to_stop_id
+    ORDER BY dep_seconds, departure_time) AS next_seconds
+  FROM departures
+),
+headways AS (
+  SELECT *, next_seconds - dep_seconds AS gap_seconds FROM led
+  WHERE next_seconds IS NOT NULL AND next_seconds - dep_seconds < 14400
+),
+period_headways AS (
+  SELECT 'EM' AS period, * FROM headways WHERE dep_seconds < 21600
+  UNION ALL SELECT 'AM', * FROM headways WHERE dep_seconds > 21600 AND dep_seconds < 32400
+  UNION ALL SELECT 'BASE', * FROM headways WHERE dep_seconds > 32400 AND dep_seconds < 50400
+  UNION ALL SELECT 'PM', * FROM headways WHERE dep_seconds > 50400 AND dep_seconds < 64800
+  UNION ALL SELECT 'NT', * FROM headways WHERE dep_seconds < 100800
+),
+seg_stats AS (
+  SELECT feed_id, period, route_id, direction_id, from_stop_id, to_stop_id,
+         CAST(round_even(median(gap_seconds) / 60.0::DOUBLE, 0) AS BIGINT) AS median_headway,
+         CAST(round_even(sum(gap_seconds) / (60.0::DOUBLE * count(*)), 0) AS BIGINT)
+           AS mean_headway,
+         count(*) AS departures
+  FROM period_headways GROUP BY ALL
+),
+located AS (
+  SELECT feed_id, stop_id, min({'lon': stop_lon, 'lat': stop_lat}) AS point
+  FROM stops WHERE stop_id IS NOT NULL AND """ + _LOCATED + """
+  GROUP BY feed_id, stop_id
+),
+layer AS (
+  SELECT s.*, CASE WHEN a.point IS NOT NULL AND b.point IS NOT NULL
+                   THEN [a.point, b.point] END AS geometry
+  FROM seg_stats s
+  LEFT JOIN located a ON a.feed_id = s.feed_id AND a.stop_id = s.from_stop_id
+  LEFT JOIN located b ON b.feed_id = s.feed_id AND b.stop_id = s.to_stop_id
+)
+SELECT feed_id, period, route_id, direction_id, from_stop_id, to_stop_id, median_headway,
+       mean_headway, departures, geometry, """ + _COLOR + """ AS color_position
+FROM layer WINDOW w AS (PARTITION BY feed_id, period)
+"""
