@@ -45,7 +45,7 @@ def headway_stats(with_spread: bool) -> list[Column]:
     """Aggregates over ``gap_seconds`` rows: median and mean minutes, optional sd, row count.
 
     Returned columns are unrounded: ``_median_sec``, ``_sum_sec``, ``departures`` and, with
-    ``with_spread``, ``_sd_sec``. Use :func:`finish_headway_stats` to round them.
+    ``with_spread``, ``_sum_sq`` (exact sum of squared seconds). Use :func:`finish_headway_stats` to round them.
     """
     aggs = [
         median_seconds().alias("_median_sec"),
@@ -53,10 +53,24 @@ def headway_stats(with_spread: bool) -> list[Column]:
         F.count(F.lit(1)).alias("departures"),
     ]
     if with_spread:
-        aggs.append(F.stddev_samp("gap_seconds").alias("_sd_sec"))
+        square = (F.col("gap_seconds").cast("long") * F.col("gap_seconds")).cast(_EXACT)
+        aggs.append(F.sum(square).alias("_sum_sq"))
     return aggs
 
 
+# Exact integers for sums of squared seconds: the variance then comes out the same whatever
+# order partial aggregates are merged in, so a rerun reproduces every rounded value.
+_EXACT = "decimal(38,0)"
+
+
+def sample_sd_minutes(n: Column, sum_seconds: Column, sum_squares: Column) -> Column:
+    """Sample standard deviation in minutes from exact sums; null for fewer than two values."""
+    n_dec = n.cast(_EXACT)
+    spread = sum_squares * n_dec - sum_seconds.cast(_EXACT) * sum_seconds.cast(_EXACT)
+    variance = F.try_divide(spread, n_dec * (n_dec - F.lit(1))).cast("double")
+    return F.when(n > 1, F.sqrt(variance) / 60.0)
+
+
 def finish_headway_stats(df, with_spread: bool):
     """Round the raw aggregates of :func:`headway_stats` into report values."""
     out = (df
@@ -65,6 +79,7 @@ def finish_headway_stats(df, with_spread: bool):
                                                                   F.col("departures")))))
     drop = ["_median_sec", "_sum_sec"]
     if with_spread:
-        out = out.withColumn("sd_headway", one_decimal(nan_to_null(F.col("_sd_sec") / 60.0)))
-        drop.append("_sd_sec")
+        sd = sample_sd_minutes(F.col("departures"), F.col("_sum_sec"), F.col("_sum_sq"))
+        out = out.withColumn("sd_headway", one_decimal(nan_to_null(sd)))
+        drop.append("_sum_sq")
     return out.drop(*drop)

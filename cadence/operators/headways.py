@@ -78,13 +78,16 @@ def timed_departures(feed: FeedTables, services: DataFrame, profile: Profile = P
     Untimed events, unparseable clocks and events of unknown trips drop out.
     """
     events = (feed.stop_times
-              .select("feed_id", "trip_id", "stop_id", "departure_time",
-                      service_seconds("departure_time").alias("dep_seconds"))
-              .where(F.col("stop_id").isNotNull() & F.col("dep_seconds").isNotNull()))
+              .where(F.col("stop_id").isNotNull() & F.col("departure_time").isNotNull())
+              .select("feed_id", "trip_id", "stop_id", "departure_time"))
     ctx = trip_context(feed, services, profile, tags)
+    # Seconds are a function of the clock text, so the clock is parsed once per distinct
+    # departure after the dedupe instead of once per stop event.
     return (events.join(ctx, ["feed_id", "trip_id"])
-            .select(*tags, *SERIES_KEY, "departure_time", "status", "dep_seconds")
-            .distinct())
+            .select(*tags, *SERIES_KEY, "departure_time", "status")
+            .distinct()
+            .withColumn("dep_seconds", service_seconds("departure_time"))
+            .where(F.col("dep_seconds").isNotNull()))
 
 
 def series_window(tags: tuple[str, ...] = ()) -> Window:

@@ -1,8 +1,8 @@
-"""Reference SQL for the jobs in :mod:`cadence.plans.jobs`, used to test them.
+"""What each job in :mod:`cadence.plans.jobs` returns, stated as SQL and used to test it.
 
-Each constant is one self-contained DuckDB query over views named after the raw tables
-(``calendar``, ``trips``, ...). The text is written for clarity, not speed: it states what a job
-returns, and the tests compare the Spark job with it row for row.
+``<JOB>_SQL`` is one self-contained DuckDB query over views named after the raw tables
+(``calendar``, ``trips``, ...) that returns exactly the rows of the job of the same name. The
+text is written for clarity, not speed; the tests compare each job with it row for row.
 """
 
 from __future__ import annotations

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from cadence.session import configure
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -30,16 +32,13 @@ def mid_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="cadence-tests-")
-    session = (SparkSession.builder.master("local[4]")
+    builder = (SparkSession.builder.master("local[4]")
                .appName("cadence-tests")
-               .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-               .getOrCreate())
+               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
+    session = configure(builder, shuffle_partitions=8,
+                        checkpoint_dir=os.path.join(scratch, "checkpoints")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the raw tables and compare results with Spark's."""
+"""Run a job's SQL statement in DuckDB over the raw tables and compare results with Spark's."""
 
 from __future__ import annotations
 

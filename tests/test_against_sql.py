@@ -1,4 +1,6 @@
-"""Every job with reference SQL returns exactly the rows of that SQL, on clean and odd tables.
+"""Every job that has an SQL statement of its result returns exactly that SQL's rows.
+
+Both the clean and the odd tables are checked.
 
 The odd tables hold nulls, repeated rows and repeated keys; the small scale holds every kind of
 dirt the timetables promise. Rows are compared as multisets, column names and order included.
@@ -11,7 +13,7 @@ import os
 import pytest
 
 from cadence.plans import jobs
-from cadence.plans import reference_sql as ref
+from cadence.plans import job_sql as ref
 from oracle import assert_same
 
 PAIRS = sorted(
