@@ -7,6 +7,8 @@ text is written for clarity, not speed; the tests compare each job with it row f
 
 from __future__ import annotations
 
+from cadence.plans.jobs import CLASSIC_ROUTE_LIST
+
 
 def _services_sql(day_type: str, status_match: str = "substring") -> str:
     if day_type == "weekday":
@@ -759,3 +761,80 @@ SELECT feed_id, period, route_id, direction_id, from_stop_id, to_stop_id, median
        mean_headway, departures, geometry, """ + _COLOR + """ AS color_position
 FROM layer WINDOW w AS (PARTITION BY feed_id, period)
 """
+
+_SERVICE_DATES_CTES = """
+cal AS (
+  SELECT feed_id, service_id, monday, tuesday, wednesday, thursday, friday, saturday, sunday,
+         CASE WHEN """ + _DATE_OK.format(c="start_date") + """ THEN strptime(start_date, '%Y%m%d')::DATE END AS s,
+         CASE WHEN """ + _DATE_OK.format(c="end_date") + """ THEN strptime(end_date, '%Y%m%d')::DATE END AS e
+  FROM calendar WHERE service_id IS NOT NULL
+),
+cal_days AS (
+  SELECT c.*, g.d::DATE AS service_date
+  FROM cal c, generate_series(c.s::TIMESTAMP, c.e::TIMESTAMP, INTERVAL 1 DAY) AS g(d)
+  WHERE c.s IS NOT NULL AND c.e IS NOT NULL AND c.e >= c.s
+),
+flagged AS (
+  SELECT feed_id, service_id, service_date FROM cal_days
+  WHERE CASE dayofweek(service_date) WHEN 0 THEN sunday WHEN 1 THEN monday WHEN 2 THEN tuesday
+             WHEN 3 THEN wednesday WHEN 4 THEN thursday WHEN 5 THEN friday
+             ELSE saturday END = 1
+),
+exc AS (
+  SELECT feed_id, service_id, exception_type,
+         CASE WHEN """ + _DATE_OK.format(c="date") + """ THEN strptime(date, '%Y%m%d')::DATE END AS service_date
+  FROM calendar_dates WHERE service_id IS NOT NULL
+),
+service_dates AS (
+  (SELECT * FROM flagged
+   UNION
+   SELECT feed_id, service_id, service_date FROM exc
+   WHERE exception_type = 1 AND service_date IS NOT NULL)
+  EXCEPT
+  SELECT feed_id, service_id, service_date FROM exc
+  WHERE exception_type = 2 AND service_date IS NOT NULL
+)
+"""
+
+ACTIVE_SERVICES_BY_DATE_SQL = "WITH " + _SERVICE_DATES_CTES + """,
+per_date AS (
+  SELECT feed_id, service_date, count(*) AS services FROM service_dates GROUP BY ALL
+),
+per_date_trips AS (
+  SELECT d.feed_id, d.service_date, count(DISTINCT t.trip_id) AS trips
+  FROM service_dates d JOIN trips t ON t.feed_id = d.feed_id AND t.service_id = d.service_id
+  WHERE t.trip_id IS NOT NULL GROUP BY ALL
+)
+SELECT p.feed_id, p.service_date, p.services, coalesce(t.trips, 0) AS trips
+FROM per_date p LEFT JOIN per_date_trips t
+  ON t.feed_id = p.feed_id AND t.service_date = p.service_date
+"""
+
+# The pattern id's text is the job's own choice, so this states everything else about each
+# service, plus the sorted date set its pattern id must stand for.
+SERVICE_DATE_SETS_SQL = "WITH " + _SERVICE_DATES_CTES + """
+SELECT feed_id, service_id, count(*) AS n_dates, min(service_date) AS first_date,
+       max(service_date) AS last_date, list(service_date ORDER BY service_date) AS dates
+FROM service_dates GROUP BY feed_id, service_id
+"""
+
+
+def route_list_coverage_sql(route_list) -> str:
+    """What route_list_coverage returns for ``route_list`` (names quoted as SQL text)."""
+    names = list(dict.fromkeys(route_list))
+    values = ", ".join("('" + n.replace("'", "''") + f"', {i + 1})" for i, n in enumerate(names))
+    return (_WEEKDAY_ROUTE_STATS_CTES + f""",
+listed(route_name, position) AS (VALUES {values}),
+routes AS (SELECT DISTINCT feed_id, route_id AS route_name FROM route_stats),
+feeds AS (SELECT DISTINCT feed_id FROM route_stats)
+SELECT f.feed_id, l.route_name, 'listed_without_data' AS finding, l.position::BIGINT AS position
+FROM feeds f CROSS JOIN listed l
+WHERE NOT EXISTS (SELECT 1 FROM routes r WHERE r.feed_id = f.feed_id
+                  AND r.route_name = l.route_name)
+UNION ALL
+SELECT r.feed_id, r.route_name, 'unlisted', CAST(NULL AS BIGINT)
+FROM routes r WHERE r.route_name NOT IN (SELECT route_name FROM listed)
+""")
+
+
+ROUTE_LIST_COVERAGE_SQL = route_list_coverage_sql(CLASSIC_ROUTE_LIST)

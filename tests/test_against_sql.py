@@ -26,7 +26,7 @@ PAIRS = sorted(
 def test_every_sql_has_a_job():
     sql_names = {n[:-4].lower() for n in dir(ref) if n.endswith("_SQL") and not n.startswith("_")}
     job_names = {n for n, _ in PAIRS}
-    assert sql_names - job_names <= {"day_flag_services"}
+    assert sql_names - job_names <= {"day_flag_services", "service_date_sets"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
