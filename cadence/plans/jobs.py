@@ -183,6 +183,26 @@ def corrected_stop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stop_report(spark, tables_dir, WEEKDAY, CORRECTED)
 
 
+def write_route_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       day_type: str = WEEKDAY, route_list=None) -> DataFrame:
+    """Write the wide route report as CSV per feed, in list order; rows written per feed."""
+    out_dir = out_dir or work_dir(spark, f"{day_type}_route_report")
+    report = _route_report(spark, tables_dir, day_type, route_list)
+    exports.write_report_csv(reports.with_display_headers(report.withColumnRenamed("position",
+                                                                                   "_order")),
+                             out_dir, order_by=("_order",), drop=("_order",))
+    return exports.report_row_counts(spark, out_dir)
+
+
+def write_stop_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      day_type: str = WEEKDAY) -> DataFrame:
+    """Write the wide stop report as CSV per feed, ordered by route, direction and stop."""
+    out_dir = out_dir or work_dir(spark, f"{day_type}_stop_report")
+    report = reports.with_display_headers(_stop_report(spark, tables_dir, day_type))
+    exports.write_report_csv(report, out_dir, order_by=("Route", "Direction", "Stop ID"))
+    return exports.report_row_counts(spark, out_dir)
+
+
 # --- geometry and maps ----------------------------------------------------------------------
 
 

@@ -190,3 +190,17 @@ def test_write_map_layers_reads_back(spark, feed_dir, tmp_path):
     # Every period keeps its own name, the night one included.
     assert ("routes", "NT") in counts and ("routes", "PM") in counts
     assert os.path.isdir(out)
+
+
+def test_written_reports_carry_published_headers(spark, feed_dir, tmp_path):
+    route_dir = str(tmp_path / "routes")
+    counts = jobs.write_route_report(spark, feed_dir, route_dir).collect()
+    assert [(r.feed_id, r.rows) for r in counts] == [(FEED, 3)]
+    route_csv = spark.read.option("header", "true").csv(route_dir)
+    assert route_csv.columns[:3] == ["Route", "EM Median Headways (Min)", "AM Median Headways (Min)"]
+    assert "NT Headway Std Dev (Min)" in route_csv.columns and "PM Stop Count" in route_csv.columns
+    stop_dir = str(tmp_path / "stops")
+    jobs.write_stop_report(spark, feed_dir, stop_dir)
+    stop_csv = spark.read.option("header", "true").csv(stop_dir)
+    assert stop_csv.columns[:4] == ["Route", "Direction", "Stop ID", "EM Median Headways (Min)"]
+    assert stop_csv.count() == jobs.weekday_stop_report(spark, feed_dir).count()
