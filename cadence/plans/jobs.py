@@ -18,7 +18,7 @@ from cadence.plans import exports, refresh
 from cadence.sources import ingest
 from cadence.streaming import arrivals, stop_events
 from cadence.plans.workspace import work_dir
-from cadence.sources.tables import FeedTables
+from cadence.sources.tables import FeedSubset, FeedTables
 
 # --- building blocks ------------------------------------------------------------------------
 
@@ -128,7 +128,8 @@ def hot_feed_route_stats(spark: SparkSession, tables_dir: str,
                   .orderBy(F.desc("_n"), "feed_id").limit(1).select("feed_id"))
     else:
         chosen = spark.createDataFrame([(feed_id,)], "feed_id string")
-    return route_stats_of(f).join(F.broadcast(chosen), "feed_id", "left_semi")
+    # Every table is cut to the chosen feed before any join, so only its rows are shuffled.
+    return route_stats_of(FeedSubset(spark, tables_dir, F.broadcast(chosen)))
 
 
 # --- wide reports ---------------------------------------------------------------------------
