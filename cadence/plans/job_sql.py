@@ -220,6 +220,7 @@ def _stop_report_sql(day_type: str, corrected: bool = False) -> str:
 WEEKDAY_STOP_REPORT_SQL = _stop_report_sql("weekday")
 SATURDAY_STOP_REPORT_SQL = _stop_report_sql("saturday")
 SUNDAY_STOP_REPORT_SQL = _stop_report_sql("sunday")
+HOLIDAY_STOP_REPORT_SQL = _stop_report_sql("holiday")
 CORRECTED_STOP_REPORT_SQL = _stop_report_sql("weekday", corrected=True)
 
 
@@ -655,6 +656,11 @@ DAY_TYPE_ROUTE_STATS_SQL = " UNION ALL ".join(
     + headway_ctes(_services_sql(dt)) + PARITY_PERIODS_CTE + ROUTE_STATS_SELECT + ")"
     for dt in ("weekday", "saturday", "sunday", "holiday"))
 
+DAY_TYPE_STOP_STATS_SQL = " UNION ALL ".join(
+    "SELECT feed_id, '" + dt + "' AS day_type, * EXCLUDE (feed_id) FROM ("
+    + headway_ctes(_services_sql(dt)) + PARITY_PERIODS_CTE + STOP_STATS_SELECT + ")"
+    for dt in ("weekday", "saturday", "sunday", "holiday"))
+
 STREAMED_ROUTE_STATS_SQL = WEEKDAY_ROUTE_STATS_SQL
 
 REFRESH_REPORTS_FOR_NEW_FEEDS_SQL = (_WEEKDAY_ROUTE_STATS_CTES + ", " + _CURRENT_CTE

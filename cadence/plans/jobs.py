@@ -119,6 +119,20 @@ def day_type_route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.route_stats(tagged, key)
 
 
+def day_type_stop_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop statistics of all four day types in one pass, tagged with ``day_type``.
+
+    As for the route statistics, ``day_type`` joins every key, so the four day types share one
+    scan, one join, one dedupe and one window.
+    """
+    f = _feed(spark, tables_dir)
+    typed = services.service_day_types(f.calendar)
+    tagged = hw.assign_periods(hw.headways(f, profile=PARITY, services=typed,
+                                           tags=("day_type",)), PARITY)
+    key = ("feed_id", "day_type", *stats.STOP_KEY[1:])
+    return stats.stop_stats(tagged, key)
+
+
 def hot_feed_route_stats(spark: SparkSession, tables_dir: str,
                          feed_id: str | None = None) -> DataFrame:
     """Weekday route statistics of one feed, by default the one with most stop events."""
@@ -179,6 +193,11 @@ def sunday_stop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stop_report(spark, tables_dir, SUNDAY)
 
 
+def holiday_stop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide stop report of holiday service."""
+    return _stop_report(spark, tables_dir, HOLIDAY)
+
+
 def corrected_stop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide weekday stop report under the corrected profile: one row per key."""
     return _stop_report(spark, tables_dir, WEEKDAY, CORRECTED)
