@@ -2,8 +2,8 @@
 
 A profile fixes every choice that changes which headways exist and how they are grouped:
 
-* ``PARITY`` reproduces the classic weekday headway workbook: periods with strict bounds, a night
-  period that spans the whole service day, ``on`` found anywhere in the status text, and the
+* ``PARITY`` (the default, and the published reports' method) has periods with strict bounds, a
+  night period that spans the whole service day, ``on`` found anywhere in the status text, and the
   calendar status kept as part of every stop-level key.
 * ``CORRECTED`` follows what the period titles promise: five non-overlapping periods with
   inclusive lower bounds, ``on`` matched as a whole word, and no status in any key.

@@ -7,7 +7,7 @@ text is written for clarity, not speed; the tests compare each job with it row f
 
 from __future__ import annotations
 
-from cadence.plans.jobs import CLASSIC_ROUTE_LIST
+from cadence.plans.jobs import PUBLISHED_ROUTE_LIST
 
 
 def _services_sql(day_type: str, status_match: str = "substring") -> str:
@@ -843,4 +843,4 @@ FROM routes r WHERE r.route_name NOT IN (SELECT route_name FROM listed)
 """)
 
 
-ROUTE_LIST_COVERAGE_SQL = route_list_coverage_sql(CLASSIC_ROUTE_LIST)
+ROUTE_LIST_COVERAGE_SQL = route_list_coverage_sql(PUBLISHED_ROUTE_LIST)
