@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.clock import service_seconds
+from cadence.operators.reports import BROADCAST_LIST_LIMIT
 
 SERIES = ["feed_id", "route_id", "direction_id", "stop_id"]
 
@@ -103,7 +104,9 @@ def route_list_coverage(route_stats_df: DataFrame, route_list) -> DataFrame:
                        (F.col("_pos") + 1).cast("long").alias("position")))
     listed_df = route_stats_df.sparkSession.createDataFrame(
         [(n,) for n in names], "route_name string")
-    unlisted = (routes.join(F.broadcast(listed_df), "route_name", "left_anti")
+    if len(names) <= BROADCAST_LIST_LIMIT:
+        listed_df = F.broadcast(listed_df)
+    unlisted = (routes.join(listed_df, "route_name", "left_anti")
                 .select("feed_id", "route_name", F.lit("unlisted").alias("finding"),
                         F.lit(None).cast("long").alias("position")))
     return missing.unionByName(unlisted)
