@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.stats import finish_headway_stats, headway_stats, whole_minutes
+from cadence.functions.stats import (finish_headway_stats, headway_stats, sample_sd_minutes,
+                                     whole_minutes)
 
 STOP_KEY = ("feed_id", "period", "route_id", "direction_id", "stop_id", "status")
 ROUTE_KEY = ("feed_id", "period", "route_id")
@@ -105,3 +106,29 @@ def frequent_routes(route_stats_df: DataFrame, max_minutes: int = 15,
                  F.max("median_headway").alias("worst_median"))
             .where(F.col("_ok") == len(set(chosen)))
             .select("feed_id", "route_id", "worst_median"))
+
+
+def headway_regularity(period_headways: DataFrame) -> DataFrame:
+    """How evenly a route's departures are spread, per feed, period and route.
+
+    ``cv`` is the coefficient of variation of its headways (sample sd over mean, from exact
+    integer sums, null below two headways or for a zero mean), rounded to four decimals.
+    ``long_gap_share`` is the share of headways longer than twice the route's exact median: a
+    timetable whose gaps bunch up and open out scores high on both. The median is an aggregate
+    joined back on the route key, so no group is gathered in one place.
+    """
+    g = F.col("gap_seconds")
+    medians = period_headways.groupBy(*ROUTE_KEY).agg(F.median(g).alias("_median"))
+    exact = "decimal(38,0)"
+    sums = (period_headways.join(medians, list(ROUTE_KEY))
+            .groupBy(*ROUTE_KEY)
+            .agg(F.count(F.lit(1)).alias("headways"),
+                 F.sum(g.cast("long")).alias("_s1"),
+                 F.sum((g.cast("long") * g).cast(exact)).alias("_s2"),
+                 F.count(F.when(g > 2 * F.col("_median"), 1)).alias("_long")))
+    n = F.col("headways")
+    sd = sample_sd_minutes(n, F.col("_s1"), F.col("_s2")) * 60.0
+    mean = F.col("_s1") / n
+    cv = F.when((n > 1) & (F.col("_s1") > 0), F.bround(sd / mean, 4))
+    return sums.select(*ROUTE_KEY, "headways", cv.alias("cv"),
+                       (F.col("_long") / n).alias("long_gap_share"))

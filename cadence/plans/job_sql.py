@@ -844,3 +844,22 @@ FROM routes r WHERE r.route_name NOT IN (SELECT route_name FROM listed)
 
 
 ROUTE_LIST_COVERAGE_SQL = route_list_coverage_sql(PUBLISHED_ROUTE_LIST)
+
+HEADWAY_REGULARITY_SQL = WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE + """,
+medians AS (
+  SELECT feed_id, period, route_id, median(gap_seconds) AS m FROM period_headways GROUP BY ALL
+),
+sums AS (
+  SELECT p.feed_id, p.period, p.route_id, count(*) AS headways,
+         sum(gap_seconds::HUGEINT) AS s1, sum(gap_seconds::HUGEINT * gap_seconds) AS s2,
+         count(*) FILTER (WHERE gap_seconds > 2 * m) AS long_gaps
+  FROM period_headways p JOIN medians USING (feed_id, period, route_id)
+  GROUP BY ALL
+)
+SELECT feed_id, period, route_id, headways,
+       CASE WHEN headways > 1 AND s1 > 0 THEN round_even(
+         sqrt(((headways * s2 - s1 * s1) / (headways * (headways - 1)))::DOUBLE)
+         / (s1::DOUBLE / headways), 4) END AS cv,
+       long_gaps::DOUBLE / headways AS long_gap_share
+FROM sums
+"""

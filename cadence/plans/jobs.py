@@ -414,6 +414,11 @@ def direction_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.direction_balance(period_headways_of(_feed(spark, tables_dir)))
 
 
+def headway_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of weekday headways per route and period: coefficient of variation, long-gap share."""
+    return stats.headway_regularity(period_headways_of(_feed(spark, tables_dir)))
+
+
 def feed_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes, stops and headways with weekday service per feed and period."""
     rows = period_headways_of(_feed(spark, tables_dir))
