@@ -109,20 +109,30 @@ def consecutive_versions(arrivals: DataFrame) -> DataFrame:
             .select("agency_slug", "feed_id", "previous_feed_id"))
 
 
-def route_headway_change(route_stats_df: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Route medians and headway counts of each version next to those of its predecessor."""
+def headway_change(stats_df: DataFrame, arrivals: DataFrame, key) -> DataFrame:
+    """Medians and headway counts per ``key`` of each version next to its predecessor's.
+
+    A full join on (agency, version pair, key): a key served in only one of the two versions
+    keeps its row, with the other side null.
+    """
+    key = list(key)
     pairs = consecutive_versions(arrivals)
-    slim = route_stats_df.select("feed_id", "period", "route_id", "median_headway", "departures")
+    slim = stats_df.select("feed_id", *key, "median_headway", "departures")
     new = (pairs.join(slim, "feed_id")
-           .select("agency_slug", "feed_id", "previous_feed_id", "period", "route_id",
+           .select("agency_slug", "feed_id", "previous_feed_id", *key,
                    F.col("median_headway").alias("new_median"),
                    F.col("departures").alias("new_departures")))
     old = (pairs.join(slim.withColumnRenamed("feed_id", "previous_feed_id"), "previous_feed_id")
-           .select("agency_slug", "feed_id", "previous_feed_id", "period", "route_id",
+           .select("agency_slug", "feed_id", "previous_feed_id", *key,
                    F.col("median_headway").alias("old_median"),
                    F.col("departures").alias("old_departures")))
-    key = ["agency_slug", "feed_id", "previous_feed_id", "period", "route_id"]
-    return (new.join(old, key, "full")
-            .select(*key, "old_median", "new_median",
+    full_key = ["agency_slug", "feed_id", "previous_feed_id", *key]
+    return (new.join(old, full_key, "full")
+            .select(*full_key, "old_median", "new_median",
                     (F.col("new_median") - F.col("old_median")).alias("median_change"),
                     "old_departures", "new_departures"))
+
+
+def route_headway_change(route_stats_df: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Route medians and headway counts of each version next to those of its predecessor."""
+    return headway_change(route_stats_df, arrivals, ["period", "route_id"])

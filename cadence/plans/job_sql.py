@@ -863,3 +863,32 @@ SELECT feed_id, period, route_id, headways,
        long_gaps::DOUBLE / headways AS long_gap_share
 FROM sums
 """
+
+STOP_HEADWAY_CHANGE_SQL = (headway_ctes(_services_sql("weekday", "word"), status_in_key=False)
+                           + CORRECTED_PERIODS_CTE + ", stop_stats AS (" + STOP_STATS_SELECT + """),
+versions AS (SELECT agency_slug, feed_id, max(feed_version) AS feed_version FROM feed_arrivals
+             GROUP BY agency_slug, feed_id),
+pairs AS (
+  SELECT * FROM (SELECT agency_slug, feed_id, lag(feed_id) OVER (PARTITION BY agency_slug
+                   ORDER BY feed_version, feed_id) AS previous_feed_id FROM versions)
+  WHERE previous_feed_id IS NOT NULL
+),
+new AS (SELECT p.*, s.period, s.route_id, s.direction_id, s.stop_id,
+               s.median_headway AS new_median, s.departures AS new_departures
+        FROM pairs p JOIN stop_stats s ON s.feed_id = p.feed_id),
+old AS (SELECT p.*, s.period, s.route_id, s.direction_id, s.stop_id,
+               s.median_headway AS old_median, s.departures AS old_departures
+        FROM pairs p JOIN stop_stats s ON s.feed_id = p.previous_feed_id)
+SELECT coalesce(n.agency_slug, o.agency_slug) AS agency_slug,
+       coalesce(n.feed_id, o.feed_id) AS feed_id,
+       coalesce(n.previous_feed_id, o.previous_feed_id) AS previous_feed_id,
+       coalesce(n.period, o.period) AS period, coalesce(n.route_id, o.route_id) AS route_id,
+       coalesce(n.direction_id, o.direction_id) AS direction_id,
+       coalesce(n.stop_id, o.stop_id) AS stop_id,
+       old_median, new_median, new_median - old_median AS median_change,
+       old_departures, new_departures
+FROM new n FULL JOIN old o
+  ON n.agency_slug = o.agency_slug AND n.feed_id = o.feed_id
+ AND n.previous_feed_id = o.previous_feed_id AND n.period = o.period
+ AND n.route_id = o.route_id AND n.direction_id = o.direction_id AND n.stop_id = o.stop_id
+""")

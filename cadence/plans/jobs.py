@@ -463,6 +463,17 @@ def route_headway_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.route_headway_change(route_stats_of(f), f.feed_arrivals)
 
 
+def stop_headway_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday stop medians of each feed version next to its predecessor's, for change maps.
+
+    Stop statistics come from the corrected profile, which keeps one row per route, direction,
+    stop and period, so two versions meet on that key alone.
+    """
+    f = _feed(spark, tables_dir)
+    return versions.headway_change(stop_stats_of(f, WEEKDAY, CORRECTED), f.feed_arrivals,
+                                   ["period", "route_id", "direction_id", "stop_id"])
+
+
 def current_route_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekday route report of each agency's current feed version."""
     f = _feed(spark, tables_dir)
