@@ -84,10 +84,15 @@ def headway_histogram(period_headways: DataFrame) -> DataFrame:
 
 def feed_period_summary(period_headways: DataFrame, route_stats_df: DataFrame) -> DataFrame:
     """Routes, stops and headways per feed and period, with the median of route medians."""
-    counts = (period_headways.groupBy("feed_id", "period")
-              .agg(F.count_distinct("route_id").alias("routes"),
-                   F.count_distinct("stop_id").alias("stops"),
-                   F.count(F.lit(1)).alias("headways")))
+    # Two distinct counts in one aggregate would copy every row once per counted column; each
+    # is a pre-aggregated distinct of its own instead, and the three small results are joined.
+    key = ["feed_id", "period"]
+    headways = period_headways.groupBy(*key).agg(F.count(F.lit(1)).alias("headways"))
+    routes = (period_headways.select(*key, "route_id").distinct()
+              .groupBy(*key).agg(F.count(F.lit(1)).alias("routes")))
+    stops = (period_headways.select(*key, "stop_id").distinct()
+             .groupBy(*key).agg(F.count(F.lit(1)).alias("stops")))
+    counts = headways.join(routes, key).join(stops, key)
     medians = (route_stats_df.groupBy("feed_id", "period")
                .agg(F.median("median_headway").alias("median_of_route_medians")))
     return (counts.join(medians, ["feed_id", "period"], "left")
