@@ -5,11 +5,12 @@ Plan shape, per run over all feeds at once (``feed_id`` leads every key):
 1. Trip context: trips joined to their route (the route key becomes the route's short name, so
    routes sharing a name merge) and to the calendar rows of the chosen services (the status
    text). Small next to stop events, and deduplicated before it meets them.
-2. Stop events joined to the trip context on (feed_id, trip_id); clocks parsed to seconds and
-   unusable rows dropped before any shuffle on the series key.
+2. Stop events with a stop and a clock, joined to the trip context on (feed_id, trip_id).
 3. Distinct departures, then ``lead`` over each series ordered by seconds, clock text and status.
    The dedupe is pre-aggregated in each task and shuffled on all of its columns, so repeated
    departures collapse before they move and a busy series spreads over many tasks by clock.
+   Clocks are parsed once per distinct departure, after the dedupe, and unparseable ones drop
+   out before the window's shuffle.
    After it a series holds at most (distinct clocks x distinct statuses) rows, a bound that
    does not grow with the number of trips, so the window's own shuffle is small and no window
    partition can grow with the data.
