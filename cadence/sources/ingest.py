@@ -2,10 +2,14 @@
 
 Layout under the landing root::
 
-    typed/<table>/attempt=<id>/feed_id=<feed>/part-*.parquet       rows that passed
-    quarantine/<table>/attempt=<id>/feed_id=<feed>/part-*.parquet  rows that failed, with reason
-    counts/attempt=<id>/part-*.parquet                             rows read / kept / quarantined
-    ledger/part-*.parquet                                          (feed_id, attempt) finished
+    checked/<table>/attempt=<id>/feed_id=<feed>/kept=<bool>/part-*.parquet   every row read
+    counts/attempt=<id>/part-*.parquet                                       rows read / kept / quarantined
+    ledger/part-*.parquet                                                    (feed_id, attempt) finished
+
+Each table is read, validated and written in one pass. A kept row carries its typed columns; a
+quarantined row carries its raw values (in ``raw``) and the first ``reason`` that excludes it.
+The ``kept`` partition splits the two, so the typed table and the quarantine each read only
+their own files.
 
 A feed is visible only through the ledger: readers keep the rows of each feed's newest finished
 attempt. Landing a feed again writes a new attempt and a new ledger line, which replaces the
@@ -45,6 +49,12 @@ CLOCK_COLUMNS = {"stop_times": ("arrival_time", "departure_time")}
 COUNT_COLUMNS = ("feed_id", "table_name", "rows_read", "rows_kept", "rows_quarantined")
 
 
+
+def _kept():
+    """The ``kept`` partition value as a boolean, however folder names were typed on read."""
+    return F.col("kept").cast("boolean")
+
+
 def _bound(df: DataFrame, table: str) -> DataFrame:
     """Select the table's columns by name, cast to the raw schema; absent columns are null."""
     present = set(df.columns)
@@ -76,8 +86,7 @@ def validate(df: DataFrame, table: str) -> DataFrame:
     return bound.withColumn("_reason", reason)
 
 
-def typed(validated: DataFrame, table: str) -> DataFrame:
-    """The typed form of usable rows: dates as dates, clocks as int seconds."""
+def _typed_columns(table: str) -> list:
     cols = []
     for f in RAW_SCHEMAS[table].fields:
         if f.name in DATE_COLUMNS.get(table, ()):
@@ -86,7 +95,29 @@ def typed(validated: DataFrame, table: str) -> DataFrame:
             cols.append(service_seconds(f.name).alias(f.name.replace("_time", "_seconds")))
         else:
             cols.append(F.col(f.name))
-    return validated.where(F.col("_reason").isNull()).select(*cols)
+    return cols
+
+
+def typed_names(table: str) -> list[str]:
+    """Column names of the typed table: clocks become ``*_seconds``."""
+    return [f.name.replace("_time", "_seconds") if f.name in CLOCK_COLUMNS.get(table, ())
+            else f.name for f in RAW_SCHEMAS[table].fields]
+
+
+def checked(validated: DataFrame, table: str) -> DataFrame:
+    """Every validated row once: typed columns, ``raw`` values when quarantined, ``reason``, ``kept``.
+
+    Typed values of a quarantined row are left null and its raw values kept in ``raw``; a kept
+    row has a null ``raw``. ``feed_id`` stays a top-level column for partitioning.
+    """
+    bad = F.col("_reason").isNotNull()
+    raw_fields = [f.name for f in RAW_SCHEMAS[table].fields if f.name != "feed_id"]
+    typed_cols = [F.when(~bad, c).alias(n) if n != "feed_id" else F.col("feed_id")
+                  for c, n in zip(_typed_columns(table), typed_names(table))]
+    return validated.select(*typed_cols,
+                            F.when(bad, F.struct(*raw_fields)).alias("raw"),
+                            F.col("_reason").alias("reason"),
+                            (~bad).alias("kept"))
 
 
 class Landing:
@@ -117,11 +148,19 @@ class Landing:
             return None
         return df.join(led, ["feed_id", "attempt"], "left_semi").drop("attempt")
 
+    def _checked(self, table: str) -> DataFrame | None:
+        return self.finished(self._read(f"{self.root}/checked/{table}"))
+
     def typed_table(self, table: str) -> DataFrame | None:
-        return self.finished(self._read(f"{self.root}/typed/{table}"))
+        """Kept rows of every finished feed, typed."""
+        rows = self._checked(table)
+        return None if rows is None else rows.where(_kept()).select(*typed_names(table))
 
     def quarantine_table(self, table: str) -> DataFrame | None:
-        return self.finished(self._read(f"{self.root}/quarantine/{table}"))
+        """Quarantined rows of every finished feed: raw values and the reason."""
+        rows = self._checked(table)
+        return None if rows is None else (rows.where(~_kept())
+                                          .select("feed_id", "raw.*", "reason"))
 
     def counts(self) -> DataFrame | None:
         got = self.finished(self._read(self.root + "/counts"))
@@ -134,25 +173,20 @@ class Landing:
         Each table is validated once per write; the counts come from the written files, so they
         describe exactly what landed.
         """
-        attempt = uuid.uuid4().hex
+        # A leading letter keeps the id text when folder names are read back as partition values.
+        attempt = "a" + uuid.uuid4().hex
         for table in tables:
             src = raw.table(table)
             if feeds is not None:
                 src = src.join(feeds, "feed_id", "left_semi")
-            v = validate(src, table)
-            (typed(v, table).write.mode("errorifexists").partitionBy("feed_id")
-             .parquet(f"{self.root}/typed/{table}/attempt={attempt}"))
-            (v.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-             .write.mode("errorifexists").partitionBy("feed_id")
-             .parquet(f"{self.root}/quarantine/{table}/attempt={attempt}"))
+            (checked(validate(src, table), table).write.mode("errorifexists")
+             .partitionBy("feed_id", "kept")
+             .parquet(f"{self.root}/checked/{table}/attempt={attempt}"))
         counts = None
         for table in tables:
-            kept = self._per_feed(f"{self.root}/typed/{table}/attempt={attempt}", "_kept")
-            bad = self._per_feed(f"{self.root}/quarantine/{table}/attempt={attempt}", "_bad")
-            both = (kept.join(bad, "feed_id", "full")
-                    .select("feed_id", F.lit(table).alias("table_name"),
-                            F.coalesce("_kept", F.lit(0)).alias("rows_kept"),
-                            F.coalesce("_bad", F.lit(0)).alias("rows_quarantined")))
+            both = (self._per_feed(f"{self.root}/checked/{table}/attempt={attempt}")
+                    .select("feed_id", F.lit(table).alias("table_name"), "rows_kept",
+                            "rows_quarantined"))
             counts = both if counts is None else counts.unionByName(both)
         counts = counts.select("feed_id", "table_name",
                                (F.col("rows_kept") + F.col("rows_quarantined")).alias("rows_read"),
@@ -167,12 +201,15 @@ class Landing:
          .write.mode("append").parquet(self.root + "/ledger"))
         return attempt
 
-    def _per_feed(self, path: str, name: str) -> DataFrame:
+    def _per_feed(self, path: str) -> DataFrame:
+        """(feed_id, rows_kept, rows_quarantined) of one attempt's written files."""
         df = self._read(path)
-        schema = "feed_id string, " + name + " long"
         if df is None:
-            return self.spark.createDataFrame([], schema)
-        return df.groupBy("feed_id").agg(F.count(F.lit(1)).alias(name))
+            return self.spark.createDataFrame(
+                [], "feed_id string, rows_kept long, rows_quarantined long")
+        return (df.groupBy("feed_id")
+                .agg(F.count(F.when(_kept(), 1)).alias("rows_kept"),
+                     F.count(F.when(~_kept(), 1)).alias("rows_quarantined")))
 
 
 def ingest_feed_tables(spark: SparkSession, raw: FeedTables, root: str) -> DataFrame:

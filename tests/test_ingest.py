@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from cadence.sources import ingest
 from cadence.sources.tables import FeedTables
 
@@ -25,8 +27,9 @@ def test_resumed_landing_equals_one_run(spark, data_root, scratch_dir):
 
     # A stop in the middle of a write leaves files of an attempt that never reached the ledger;
     # they must stay invisible and the feed must be landed whole later.
-    stray = raw.stop_times.select("feed_id", "trip_id").limit(5)
-    stray.write.partitionBy("feed_id").parquet(root + "/typed/stop_times/attempt=stopped")
+    stray = (raw.stop_times.select("feed_id", "trip_id").limit(5)
+             .withColumn("kept", F.lit(True)))
+    stray.write.partitionBy("feed_id", "kept").parquet(root + "/checked/stop_times/attempt=stopped")
 
     ingest.resume_ingest(spark, raw, root, batches=4, max_batches=1)
     final = ingest.resume_ingest(spark, raw, root, batches=4)
@@ -45,3 +48,20 @@ def test_counts_add_up_and_ids_stay_text(spark, data_root, scratch_dir):
     landed = ingest.Landing(spark, scratch_dir + "/odd").typed_table("stops")
     raw_ids = {r.stop_id for r in raw.stops.where("stop_id IS NOT NULL").select("stop_id").collect()}
     assert {r.stop_id for r in landed.select("stop_id").collect()} <= raw_ids
+
+
+def test_typed_and_quarantined_rows_come_from_one_write(spark, data_root, scratch_dir):
+    raw = FeedTables(spark, os.path.join(data_root, "odd"))
+    root = scratch_dir + "/one_pass"
+    counts = ingest.ingest_feed_tables(spark, raw, root)
+    landing = ingest.Landing(spark, root)
+    per_table = {r.table_name: (r.kept, r.bad) for r in counts.groupBy("table_name").agg(
+        F.sum("rows_kept").alias("kept"), F.sum("rows_quarantined").alias("bad")).collect()}
+    times = landing.typed_table("stop_times")
+    assert dict(times.dtypes)["departure_seconds"] == "int"
+    assert times.count() == per_table["stop_times"][0]
+    bad = landing.quarantine_table("stop_times")
+    assert bad.count() == per_table["stop_times"][1]
+    assert bad.where("reason IS NULL").count() == 0
+    assert dict(bad.dtypes)["departure_time"] == "string"
+    assert dict(landing.typed_table("calendar").dtypes)["start_date"] == "date"
