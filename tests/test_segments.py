@@ -6,6 +6,8 @@ untimed, so the test covers skipped stops, repeated rows and untimed stops at on
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from cadence.plans import jobs
@@ -52,3 +54,16 @@ def test_segment_maps_are_written_per_period(spark, line_dir, scratch_dir):
     counts = {(r.kind, r.period): r.features
               for r in jobs.write_segment_maps(spark, line_dir, scratch_dir + "/maps").collect()}
     assert counts == {("segments", "AM"): 2, ("segments", "NT"): 2}
+
+
+def test_segment_features_are_geojson_lines(spark, line_dir, scratch_dir):
+    out = scratch_dir + "/features"
+    jobs.write_segment_maps(spark, line_dir, out)
+    features = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    assert len(features) == 4
+    placed = [f for f in features if f["geometry"] is not None]
+    assert {(f["properties"]["from_stop_id"], f["properties"]["to_stop_id"]) for f in placed} == {
+        ("a", "b")}
+    for f in placed:
+        assert f["type"] == "Feature" and f["geometry"]["type"] == "LineString"
+        assert f["geometry"]["coordinates"] == [[-157.85, 21.30], [-157.86, 21.31]]
