@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence.llm.byte_bpe import round_trip_digests
 from cadence.llm.jaccard_join import jaccard_components
-from cadence.llm.tables import read_table
+from cadence.llm.tables import new_folder, read_table
+from cadence.llm.token_files import token_file_digests, write_token_files
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share at least 90 % of their three-word shingles."""
     return jaccard_components(read_table(spark, folder, "documents"), shingle_words=3, percent=90)
+
+
+def byte_token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level token ids of every document and the text that they decode to, as digests."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return round_trip_digests(read_table(spark, folder, "documents"), path)
+
+
+def document_token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of every document, ended by id 2, to files and list each document as read back."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = new_folder(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), path, end_id=2, folder=files)
+    return token_file_digests(spark, files)

@@ -28,12 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder if urlparse(folder).scheme else f"file://{folder}"
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def write_step(frame: DataFrame) -> DataFrame:
     """Write a frame as Parquet to the shared folder and read it back.
 
     What follows survives lost executors without computing the frame again, and plans with its real size.
     """
     spark = frame.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/step-{uuid.uuid4().hex}"
+    path = new_folder(spark, "step")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
