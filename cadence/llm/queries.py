@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.llm.byte_bpe import round_trip_digests
 from cadence.llm.jaccard_join import jaccard_components
+from cadence.llm.mixing import mix_sources
+from cadence.llm.quality_rules import judge
 from cadence.llm.tables import new_folder, read_table
 from cadence.llm.token_files import token_file_digests, write_token_files
 
@@ -29,3 +32,13 @@ def document_token_files(spark: SparkSession, folder: str, tokenizers: str | Non
     files = new_folder(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), path, end_id=2, folder=files)
     return token_file_digests(spark, files)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether its own rules and those of its source let it stay."""
+    return judge(read_table(spark, folder, "documents"), host=F.col("source"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of one and a half times all documents takes of each, by its source's weight."""
+    return mix_sources(read_table(spark, folder, "documents"), sources=F.array("source"))

@@ -42,3 +42,10 @@ def write_step(frame: DataFrame) -> DataFrame:
     path = new_folder(spark, "step")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def free_name(frame: DataFrame, wanted: str) -> str:
+    """``wanted``, or the first of wanted_1, wanted_2, ... that isn't a column of the frame, in any case."""
+    taken = {c.lower() for c in frame.columns}
+    names = [wanted, *(f"{wanted}_{k}" for k in range(1, len(taken) + 1))]
+    return next(name for name in names if name.lower() not in taken)

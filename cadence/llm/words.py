@@ -6,6 +6,7 @@ are 64 bits: two different words or shingles share one with a chance of about on
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -114,6 +115,29 @@ def _fold(seed: np.uint64, values: np.ndarray) -> np.uint64:
     return np.uint64((np.sum(values * powers[:-1][::-1]) + powers[-1:] * seed)[0])
 
 
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, however long, at the cost of one pass over the data."""
+    powers, inverse = _powers(len(data))
+    running = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=running[1:])
+    return mix((running[end] - running[start]) * inverse[start] + (end - start).astype(np.uint64))
+
+
+@functools.lru_cache(maxsize=1)
+def _powers_to(count: int) -> tuple[np.ndarray, np.ndarray]:
+    found = []
+    for step in (int(_STEP), pow(int(_STEP), -1, 1 << 64)):
+        powers = np.full(count, step, np.uint64)
+        powers[0] = 1
+        found.append(np.multiply.accumulate(powers))
+    return found[0], found[1]
+
+
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's step and of its inverse, kept for the largest slice so far."""
+    return _powers_to(1 << max(21, int(count).bit_length()))
+
+
 def join_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """The hash of every run of ``n`` consecutive hashes; one for each place where a run begins."""
     count = max(0, len(hashes) - n + 1)
