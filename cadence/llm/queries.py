@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cadence.llm.byte_bpe import round_trip_digests
 from cadence.llm.jaccard_join import jaccard_components
+from cadence.llm.license_scan import scan_licenses
+from cadence.llm.main_text import extract_main_text
 from cadence.llm.mixing import mix_sources
 from cadence.llm.quality_rules import judge
 from cadence.llm.tables import new_folder, read_table
@@ -42,3 +44,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of one and a half times all documents takes of each, by its source's weight."""
     return mix_sources(read_table(spark, folder, "documents"), sources=F.array("source"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names."""
+    return scan_licenses(read_table(spark, folder, "documents"))
