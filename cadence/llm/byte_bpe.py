@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.token_cache import PieceEncoder
+from cadence.llm.token_cache import PieceEncoder, flat_ids
 
 #: The pattern that cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,14 +81,11 @@ class ByteBpe:
         self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.pieces = PieceEncoder(self._ids, keep_space=True,
+        self.pieces = PieceEncoder(lambda texts: flat_ids(self.tokenizer.encode_batch_fast(texts)), keep_space=True,
                                    whole=lambda text: bool(_OTHER_SPACE.search(text)))
         self.bytes_of = np.array([*self.tokens, None], object)[:-1]
         self.digits_of = np.array([*map(str, range(len(self.tokens))), None], object)[:-1]
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts)]
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(bounds, ids) of a text column; a null text has no ids."""
         return self.pieces.column(texts)
@@ -135,8 +133,6 @@ def round_trip_digests(docs: DataFrame, path: str, id_column: str = "doc_id", te
     The first digest is of the decimal ids joined by spaces, the second of the decoded bytes. Both are
     taken where the ids are made, so that ids needn't move. A null text counts as empty.
     """
-    import hashlib
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bpe = byte_bpe(path)

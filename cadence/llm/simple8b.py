@@ -63,13 +63,22 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _selectors(values: np.ndarray) -> np.ndarray:
     """The selector that packs most values from each place on, if the stream went on long enough."""
+    limits = np.array([1 << int(bits) for bits in BITS[2:-1]], np.uint64)
+    widest = np.searchsorted(limits, values, side="right").astype(np.uint8) + np.uint8(2)
+    widest[values == 0] = 0
     best = np.full(len(values), 15, np.int64)
+    window, reach = widest, 1  # the widest selector needed by the next ``reach`` values
     for code in range(14, -1, -1):
-        count, bits = int(COUNTS[code]), int(BITS[code])
+        count = int(COUNTS[code])
         if count > len(values):
             break
-        wide = np.append(0, np.cumsum(values >= np.uint64(1 << bits)))
-        best[:len(values) - count + 1][wide[count:] == wide[:-count]] = code
+        while 2 * reach <= count:
+            window, reach = np.maximum(window[:-reach], window[reach:]), 2 * reach
+        whole = window if reach == count else np.maximum(window[:len(values) - count + 1], window[count - reach:])
+        fits = whole <= max(code, 1) if code else whole == 0
+        if not fits.any():
+            break
+        best[:len(fits)][fits] = code
     return best
 
 

@@ -2,38 +2,37 @@
 
 A tokenizer that never merges across the start of a run of white space gives a text the ids of its
 pieces, one after another, where a piece is a run of white space and the word behind it. Most pieces of a
-corpus repeat, so each task encodes a piece once and looks it up afterwards.
+corpus repeat, so a worker encodes a piece once and looks it up afterwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from cadence.llm.words import hash_words, slices, split_words
 
-#: Distinct pieces that a task keeps; beyond it the task starts afresh.
-MOST_PIECES = 1_000_000
+#: Distinct pieces that a worker remembers; later ones are encoded each time they come.
+MOST_PIECES = 500_000
 #: Bytes of text looked up at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class PieceEncoder:
-    """Turns a text column into ids with ``encode``, which maps a list of strings to a list of id lists.
+    """Turns a text column into ids with ``encode``: a list of strings to (number of ids of each, all ids).
 
     ``keep_space``: white space before a word is part of its piece; otherwise the tokenizer ignores it.
     ``whole``: tells, from a text's bytes, whether it must be encoded in one go because pieces would not do.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keep_space: bool,
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], keep_space: bool,
                  whole: Callable[[bytes], bool] = lambda text: False):
         self.encode, self.keep_space, self.whole = encode, keep_space, whole
-        self._forget()
-
-    def _forget(self) -> None:
-        self.index: dict[int, int] = {}
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.starts, self.sizes = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
         self.ids, self.used = np.zeros(4096, np.int32), 0
 
@@ -55,45 +54,61 @@ class PieceEncoder:
                if b > a and self.whole(raw[a:b])]
         if self.keep_space:
             words = _with_space(words)
-        keys, first, places = np.unique(hash_words(words, lower=False), return_index=True, return_inverse=True)
-        at = np.array([self.index.get(k, -1) for k in keys.tolist()], np.int64)
+        places, keys = pd.factorize(hash_words(words, lower=False))
+        first = np.empty(len(keys), np.int64)
+        first[places[::-1]] = np.arange(len(places) - 1, -1, -1)
+        at = self._known(keys)
         new = np.flatnonzero(at < 0)
-        if len(self.index) + len(new) > MOST_PIECES and self.index:
-            self._forget()
-            new, at = np.arange(len(keys)), np.full(len(keys), -1)
         if len(new):
             spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())
-            at[new] = self._learn(keys[new].tolist(), [raw[a:b].decode() for a, b in spans])
-        chosen = at[places] if len(keys) else np.zeros(0, np.int64)
+            at[new] = self._learn(keys[new], [raw[a:b].decode() for a, b in spans])
+        chosen = at[places]
         sizes = self.sizes[chosen]
         ids = self.ids[spread(self.starts[chosen], sizes)]
         counts = np.bincount(words.row, sizes, minlength=len(part)).astype(np.int64)
         return self._replace(part, odd, counts, ids) if odd else (counts, ids)
 
-    def _learn(self, keys: list[int], pieces: list[str]) -> np.ndarray:
-        encoded = self.encode(pieces)
-        sizes = np.array([len(x) for x in encoded], np.int64)
-        ids = np.fromiter((i for x in encoded for i in x), np.int32, int(sizes.sum()))
-        known = len(self.index)
-        self.index.update(zip(keys, range(known, known + len(keys))))
+    def _known(self, keys: np.ndarray) -> np.ndarray:
+        """The slot of each piece, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[places] == keys, self.slots[places], -1)
+
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> np.ndarray:
+        sizes, ids = self.encode(pieces)
+        known, used = len(self.keys), self.used
+        kept = min(len(keys), MOST_PIECES - known)
+        if kept:
+            merged = np.concatenate([self.keys, keys[:kept]])
+            order = np.argsort(merged, kind="stable")
+            self.keys, self.slots = merged[order], np.append(self.slots, np.arange(known, known + kept))[order]
         self.starts = _room(self.starts, known, len(keys))
         self.sizes = _room(self.sizes, known, len(keys))
-        self.ids = _room(self.ids, self.used, len(ids))
-        self.starts[known:known + len(keys)] = self.used + np.cumsum(sizes) - sizes
+        self.ids = _room(self.ids, used, len(ids))
+        self.starts[known:known + len(keys)] = used + np.cumsum(sizes) - sizes
         self.sizes[known:known + len(keys)] = sizes
-        self.ids[self.used:self.used + len(ids)] = ids
-        self.used += len(ids)
+        self.ids[used:used + len(ids)] = ids
+        self.used += int(sizes[:kept].sum())
         return np.arange(known, known + len(keys))
 
     def _replace(self, part: pa.Array, odd: list[int], counts: np.ndarray, ids: np.ndarray):
         """Put the ids of the texts encoded in one go in place of those of their pieces."""
         rows = np.split(ids, np.cumsum(counts)[:-1])
-        for k, own in zip(odd, self.encode([part[k].as_py() for k in odd])):
-            rows[k] = np.array(own, np.int32)
-            counts[k] = len(own)
+        sizes, own = self.encode([part[k].as_py() for k in odd])
+        counts[odd] = sizes
+        for k, found in zip(odd, np.split(own, np.cumsum(sizes)[:-1])):
+            rows[k] = found
         return counts, np.concatenate(rows)
 
 
+def flat_ids(encoded: list) -> tuple[np.ndarray, np.ndarray]:
+    """(number of ids of each, all ids) of a tokenizer's results."""
+    ids = [found.ids for found in encoded]
+    sizes = np.array([len(x) for x in ids], np.int64)
+    return sizes, np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+
+
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every run, one run after another."""
     ends = np.cumsum(sizes)

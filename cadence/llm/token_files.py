@@ -17,24 +17,55 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.llm import simple8b
-from cadence.llm.token_cache import PieceEncoder
+from cadence.llm.token_cache import PieceEncoder, flat_ids
 from cadence.llm.words import slices
 
 #: Bytes of text in a run.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 _RUNS = "file int, first_id long, n_tokens long, ids array<long>, sizes array<long>, words binary, blocks array<long>"
 
 
+class WordTokenizer:
+    """A tokenizer file that drops white space and marks the last token of each of a text's parts.
+
+    Strings of special tokens are ordinary text. A word of letters is one part, so many of them are encoded
+    as one text and told apart by the marks, which takes half the time; other words are encoded one by one.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flat_ids(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each, all ids) of words without white space."""
+        letters = np.array([w.isalpha() and "\u0130" not in w for w in words], bool)
+        plain = [w for w, only in zip(words, letters.tolist()) if only]
+        _, ids = self._encode([" ".join(plain[k:k + 256]) for k in range(0, len(plain), 256)])
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) != len(plain):  # the tokenizer takes a letter for something else
+            return self._encode(words)
+        sizes = np.zeros(len(words), np.int64)
+        sizes[letters] = np.diff(ends, prepend=0)
+        sizes[~letters], others = self._encode([w for w, only in zip(words, letters.tolist()) if not only])
+        merged = np.zeros(int(sizes.sum()), np.int32)
+        of_letters = np.repeat(letters, sizes)
+        merged[of_letters], merged[~of_letters] = ids, others
+        return sizes, merged
+
+
 @functools.lru_cache(maxsize=2)
 def word_encoder(path: str) -> PieceEncoder:
-    """A tokenizer file whose normaliser drops white space; strings of special tokens are ordinary text."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return PieceEncoder(lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-                        keep_space=False)
+    """One tokenizer for all batches that a worker process handles."""
+    return PieceEncoder(WordTokenizer(path).words, keep_space=False)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str,
