@@ -12,9 +12,11 @@ from cadence.llm.jaccard_join import jaccard_components
 from cadence.llm.license_scan import scan_licenses
 from cadence.llm.main_text import extract_main_text
 from cadence.llm.mixing import mix_sources
+from cadence.llm.passages import repeated_passages
 from cadence.llm.quality_rules import judge
 from cadence.llm.tables import new_folder, read_table
 from cadence.llm.token_files import token_file_digests, write_token_files
+from cadence.llm.vector_join import vector_links
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +56,13 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names."""
     return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings at a cosine of at least 0.9."""
+    return vector_links(read_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that a document shares with an earlier one."""
+    return repeated_passages(read_table(spark, folder, "documents"))
