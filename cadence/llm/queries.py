@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.byte_bpe import round_trip_digests
 from cadence.llm.jaccard_join import jaccard_components
+from cadence.llm.language_model import score_documents
 from cadence.llm.license_scan import scan_licenses
 from cadence.llm.main_text import extract_main_text
 from cadence.llm.mixing import mix_sources
@@ -66,3 +67,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words and more that a document shares with an earlier one."""
     return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document; one in five is held out from what the model learns from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_documents(read_table(spark, folder, "documents"), held_out)
