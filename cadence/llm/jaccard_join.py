@@ -11,8 +11,8 @@ transpose counts the shingles that two documents share. Two bounds keep the prod
   tiles of bounded size. Each task multiplies one pair of tiles, adds up overlaps shingle by shingle,
   and drops the pairs that their two sizes rule out.
 
-Copies with equal shingle sets become one row first. An equal block can only be missed when every block
-on which a pair agrees is empty; with the spare blocks the chance is below one in a million for pairs
+Copies with equal shingle sets are one row of the matrix. An equal block can only be missed when every
+block on which a pair agrees is empty; with the spare blocks the chance is below one in a million for pairs
 exactly at the threshold.
 """
 
@@ -22,11 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.components import connected_components
-from cadence.llm.tables import write_step
+from cadence.llm.tables import free_name, write_step
 from cadence.llm.words import mix, shingle_sets, slices
 
 #: Documents in a tile of the product.
@@ -34,6 +34,8 @@ TILE_ROWS = 128
 #: Column blocks beyond the largest number of differing shingles.
 SPARE_BLOCKS = 2
 
+_CONTENT = np.uint64(0x5851F42D4C957F2D)
+
 
 def jaccard_components(docs: DataFrame, shingle_words: int = 3, percent: int = 90,
                        id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -44,28 +46,32 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 3, percent: int = 9
     component. component_id is the smallest id that links reach. Other columns are not read.
     """
     text = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sets = write_step(text.mapInArrow(_block_keys(shingle_words, percent),
-                                      "id long, n long, content long, blocks array<long>"))
-    unique = (sets.where("n > 0").groupBy("content")
-              .agg(F.min("id").alias("id"), F.first("blocks").alias("blocks")))
-    heads = write_step(unique.select("content", "id"))
-    met = _meeting(unique.select("id", F.explode("blocks").alias("block")))
-    row_blocks = write_step(connected_components(met))
-    links = write_step(_multiply(text, row_blocks, shingle_words, percent))
-    linked = connected_components(links)
+    sets = write_step(text.mapInArrow(_contents(shingle_words), "id long, n long, content long"))
+    heads = write_step(sets.where("n > 0").groupBy("content").agg(F.min("id").alias("id")))
+    met = connected_components(_meeting(text.mapInArrow(_block_keys(shingle_words, percent), "block long, content long")))
+    row_blocks = write_step(met.select(F.col("id").alias("content"), F.col("component_id").alias("row_block"))
+                            .join(heads, "content").select("id", "row_block"))
+    linked = connected_components(_multiply(text, row_blocks, shingle_words, percent))
     classes = write_step(heads.join(linked, "id", "left")
                          .select("content", F.coalesce("component_id", "id").alias("component_id")))
-    return sets.select("id", "n", "content").join(classes, "content", "left").select(
+    return sets.join(classes, "content", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _meeting(blocks: DataFrame) -> DataFrame:
-    """Link each document with the one before it among those with an equal column block."""
-    from pyspark.sql import Window
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of their component, with all their columns."""
+    own = free_name(docs, "dropped_id")
+    groups = jaccard_components(docs, shingle_words, percent, id_column, text_column)
+    dropped = write_step(groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias(own)))
+    return docs.join(dropped, docs[id_column].cast("long") == dropped[own], "left_anti")
+
 
-    before = F.lag("id").over(Window.partitionBy("block").orderBy("id"))
-    return blocks.select("id", before.alias("b")).where("b is not null").select(F.col("id").alias("a"), "b")
+def _meeting(keys: DataFrame) -> DataFrame:
+    """Link each shingle set with the one before it among those with an equal column block."""
+    before = F.lag("content").over(Window.partitionBy("block").orderBy("content"))
+    return keys.select(F.col("content").alias("a"), before.alias("b")).where("a <> b")
 
 
 def size_classes(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -81,48 +87,61 @@ def column_blocks(largest: int, percent: int) -> int:
     return 2 * largest * (100 - percent) // (100 + percent) + 1 + SPARE_BLOCKS
 
 
-def _block_keys(shingle_words: int, percent: int):
-    bounds = size_classes(percent)
-
-    def keys_of(shingles: np.ndarray) -> np.ndarray:
-        kind = int(np.searchsorted(bounds, len(shingles), side="right")) - 1
-        scattered, found = mix(shingles), []
-        for level in (kind, kind + 1):
-            count = column_blocks(int(bounds[level + 1]) - 1, percent)
-            block = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-            first = np.flatnonzero(np.diff(block, prepend=block[:1] + np.uint64(1)))
-            content = np.add.reduceat(scattered, first)
-            found.append(mix(content + mix(block[first] * np.uint64(4096) + np.uint64(level))))
-        return np.concatenate(found).view(np.int64)
-
+def _contents(shingle_words: int):
+    """Each text's number of distinct shingles and a hash of them all."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in slices(batch.column("text")):
-                bounds_of, values = shingle_sets(part, shingle_words)
-                sizes = np.diff(bounds_of)
-                total = np.append(np.uint64(0), np.cumsum(mix(values ^ np.uint64(0x5851F42D4C957F2D))))
-                content = mix(total[bounds_of[1:]] - total[bounds_of[:-1]]).view(np.int64)
-                keys = [keys_of(values[a:b]) if b > a else np.zeros(0, np.int64)
-                        for a, b in zip(bounds_of[:-1].tolist(), bounds_of[1:].tolist())]
-                ends = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
+                bounds, values = shingle_sets(part, shingle_words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, len(part)), pa.array(sizes.astype(np.int64)),
-                     pa.array(content), pa.ListArray.from_arrays(ends, np.concatenate(keys))],
-                    ["id", "n", "content", "blocks"])
+                    [batch.column("id").slice(first, len(part)), pa.array(np.diff(bounds)),
+                     pa.array(_content_of(bounds, values).view(np.int64))], ["id", "n", "content"])
+    return run
+
+
+def _content_of(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    total = np.append(np.uint64(0), np.cumsum(mix(values ^ _CONTENT)))
+    return mix(total[bounds[1:]] - total[bounds[:-1]])
+
+
+def _block_keys(shingle_words: int, percent: int):
+    """A key for what each text has in each column block, for its own size class and the next larger one."""
+    classes = size_classes(percent)
+    counts = np.array([column_blocks(int(c) - 1, percent) for c in classes[1:]], np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in slices(batch.column("text")):
+                bounds, values = shingle_sets(part, shingle_words)
+                if not len(values):
+                    continue
+                sizes = np.diff(bounds)
+                owner = np.repeat(np.arange(len(part)), sizes)
+                kind = np.searchsorted(classes, sizes, side="right") - 1
+                content, scattered = _content_of(bounds, values).view(np.int64), mix(values)
+                for level in (kind, kind + 1):
+                    block = ((values >> np.uint64(32)) * counts[level[owner]]) >> np.uint64(32)
+                    new = np.append(True, (block[1:] != block[:-1]) | (owner[1:] != owner[:-1]))
+                    first = np.flatnonzero(new)
+                    place = mix(block[first] * np.uint64(4096) + level[owner[first]].astype(np.uint64))
+                    keys = mix(np.add.reduceat(scattered, first) + place)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys.view(np.int64)), pa.array(content[owner[first]])], ["block", "content"])
     return run
 
 
 def _multiply(text: DataFrame, row_blocks: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Multiply each pair of tiles of a row block; return links that connect what belongs together."""
-    sizes = row_blocks.groupBy("component_id").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
+    tiles = F.ceil(F.count("*") / TILE_ROWS).cast("int")
+    sizes = write_step(row_blocks.groupBy("row_block").agg(tiles.alias("tiles")))
     rows = write_step(text.join(row_blocks, "id").mapInArrow(
-        _sets_as_bytes(shingle_words), "id long, component_id long, shingles binary"))
+        _sets_as_bytes(shingle_words), "id long, row_block long, shingles binary"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    placed = (rows.join(write_step(sizes), "component_id").withColumn("tile", tile)
+    placed = (rows.join(sizes, "row_block").withColumn("tile", tile)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-              .select("component_id", F.least("tile", "other").alias("upper"),
+              .select("row_block", F.least("tile", "other").alias("upper"),
                       F.greatest("tile", "other").alias("lower"), "id", "shingles"))
-    return placed.groupBy("component_id", "upper", "lower").applyInArrow(
+    return placed.groupBy("row_block", "upper", "lower").applyInArrow(
         lambda table: _link_tile(table, percent), "a long, b long")
 
 
@@ -134,8 +153,8 @@ def _sets_as_bytes(shingle_words: int):
                 sets = [values[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(first, len(part)),
-                     batch.column("component_id").slice(first, len(part)), pa.array(sets, pa.binary())],
-                    ["id", "component_id", "shingles"])
+                     batch.column("row_block").slice(first, len(part)), pa.array(sets, pa.binary())],
+                    ["id", "row_block", "shingles"])
     return run
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.llm.tables import write_step
+from cadence.llm.tables import free_name, write_step
 from cadence.llm.words import slices, split_words
 
 #: Distinct membership patterns that a mix may have; their totals are handled on the driver.
@@ -116,11 +116,11 @@ def word_counts(docs: DataFrame, sources: Column, id_column: str, text_column: s
 
 def mix_sources(docs: DataFrame, sources: Column, percent: int = 150, most_repeats: int = 2, seed: int = 1,
                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Return (id, size, source_size, target, taken) for each document.
+    """Return (id, size, source_size, target, taken, uses) for each document.
 
     ``sources`` is an array of the sources that a document belongs to; a null in it is a source too, the last.
     Sources in code point order have the ``WEIGHTS`` in turn and share ``percent`` of all words, none more than
-    ``most_repeats`` times its own. taken is the document's words times the uses that the mix makes of it.
+    ``most_repeats`` times its own. taken is the document's words times its uses in the mix.
     source_size and target belong to its first source. A null text has no words. Reruns with a seed agree.
     """
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id")), 64 - _HASH_BITS)
@@ -147,9 +147,18 @@ def mix_sources(docs: DataFrame, sources: Column, percent: int = 150, most_repea
         shares, "pattern string, source_size long, target double, uses long, rest long")
     drawn = counted.join(write_step(_draw(counted, plan)), "pattern", "left")
     again = F.when(F.col("place") < F.col("low"), True).otherwise(F.array_contains("picked", F.col("id")))
-    return drawn.select(
-        F.col("id").alias(id_column), "size", "source_size", "target",
-        (F.col("size") * (F.col("uses") + F.coalesce(again, F.lit(False)).cast("long"))).alias("taken"))
+    uses = F.col("uses") + F.coalesce(again, F.lit(False)).cast("long")
+    return drawn.select(F.col("id").alias(id_column), "size", "source_size", "target",
+                        (F.col("size") * uses).alias("taken"), uses.alias("uses"))
+
+
+def draw_mix(docs: DataFrame, sources: Column, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` uses it, with all its columns."""
+    own, uses = free_name(docs, "mixed_id"), free_name(docs, "mixed_uses")
+    drawn = mix_sources(docs, sources, id_column=id_column, text_column=text_column, **options)
+    drawn = drawn.where("uses > 0").groupBy(F.col(id_column).alias(own)).agg(F.max("uses").cast("int").alias(uses))
+    return docs.join(drawn, docs[id_column].cast("long") == drawn[own]) \
+        .withColumn(own, F.explode(F.array_repeat(F.lit(0), F.col(uses)))).select(docs.columns)
 
 
 def _draw(counted: DataFrame, plan: DataFrame) -> DataFrame:
