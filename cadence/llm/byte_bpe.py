@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.token_cache import PieceEncoder, flat_ids
+from cadence.llm.words import slices
 
 #: The pattern that cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Bytes of text whose ids are passed on at once.
+PART_BYTES = 2 << 20
+
 #: White space other than space, tab, line feed, vertical tab, form feed and carriage return, in UTF-8.
 _OTHER_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
@@ -109,9 +113,11 @@ def encode_documents(docs: DataFrame, path: str, id_column: str = "doc_id", text
     """Return (id, ids): the token ids of each whole text, as an array. A null text has an empty array."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bounds, ids = byte_bpe(path).encode(batch.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(bounds.astype(np.int32), ids)], ["id", "ids"])
+            for first, part in slices(batch.column("text"), PART_BYTES):
+                bounds, ids = byte_bpe(path).encode(part)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(first, len(part)), pa.ListArray.from_arrays(bounds.astype(np.int32), ids)],
+                    ["id", "ids"])
     chosen = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return chosen.mapInArrow(run, "id long, ids array<int>").withColumnRenamed("id", id_column)
 
@@ -136,15 +142,17 @@ def round_trip_digests(docs: DataFrame, path: str, id_column: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bpe = byte_bpe(path)
-            bounds, ids = bpe.encode(batch.column("text"))
-            listed, decoded = [], []
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                own = ids[a:b]
-                listed.append(hashlib.sha256(" ".join(bpe.digits_of[own].tolist()).encode()).hexdigest())
-                decoded.append(hashlib.sha256(bpe.decode(own)).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(bounds)), pa.array(listed, pa.string()),
-                 pa.array(decoded, pa.string())], ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            for first, part in slices(batch.column("text"), PART_BYTES):
+                bounds, ids = bpe.encode(part)
+                listed, decoded = [], []
+                for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                    own = ids[a:b]
+                    listed.append(hashlib.sha256(" ".join(bpe.digits_of[own].tolist()).encode()).hexdigest())
+                    decoded.append(hashlib.sha256(bpe.decode(own)).hexdigest())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(first, len(part)), pa.array(np.diff(bounds)),
+                     pa.array(listed, pa.string()), pa.array(decoded, pa.string())],
+                    ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
     chosen = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return chosen.mapInArrow(run, "id long, n_tokens long, ids_sha256 string, decoded_sha256 string") \
         .withColumnRenamed("id", id_column)

@@ -134,7 +134,7 @@ def _multiply(text: DataFrame, row_blocks: DataFrame, shingle_words: int, percen
     """Multiply each pair of tiles of a row block; return links that connect what belongs together."""
     tiles = F.ceil(F.count("*") / TILE_ROWS).cast("int")
     sizes = write_step(row_blocks.groupBy("row_block").agg(tiles.alias("tiles")))
-    rows = write_step(text.join(row_blocks, "id").mapInArrow(
+    rows = write_step(text.join(row_blocks.hint("merge"), "id").mapInArrow(  # row blocks grow with the texts
         _sets_as_bytes(shingle_words), "id long, row_block long, shingles binary"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
     placed = (rows.join(sizes, "row_block").withColumn("tile", tile)

@@ -7,6 +7,7 @@ corpus repeat, so a worker encodes a piece once and looks it up afterwards.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from itertools import chain
 
@@ -17,11 +18,15 @@ import pyarrow as pa
 from cadence.llm.words import hash_words, slices, split_words
 
 #: Distinct pieces that a worker remembers; later ones are encoded each time they come.
-MOST_PIECES = 500_000
+MOST_PIECES = 400_000
 #: Bytes of text looked up at once.
 SLICE_BYTES = 2 << 20
 
 
+# A task has one core; threads of its own would only hold memory.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+
 class PieceEncoder:
     """Turns a text column into ids with ``encode``: a list of strings to (number of ids of each, all ids).
 
