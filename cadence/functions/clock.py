@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 # One or more hour digits, two minute digits, two second digits, nothing else.
 CLOCK_PATTERN = r"^([0-9]+):([0-9]{2}):([0-9]{2})\z"
-# Up to nine hour digits keeps the arithmetic inside a long; larger values cannot be an int anyway.
-_MAX_HOUR_DIGITS = 9
-# The clock pattern with the hour limited to the digits a long can hold after scaling.
-_CHECKED_PATTERN = r"^[0-9]{1,%d}:[0-9]{2}:[0-9]{2}\z" % _MAX_HOUR_DIGITS
 # A calendar date: exactly eight digits, then it must be a real day.
 DATE_PATTERN = r"^[0-9]{8}\z"
 
@@ -27,22 +23,22 @@ def _as_col(c) -> Column:
 def clock_part(c, index: int) -> Column:
     """Hour (1), minute (2) or second (3) of a clock as a long; null when the text is no clock."""
     c = _as_col(c)
-    return F.when(c.rlike(_CHECKED_PATTERN), F.split(c, ":")[index - 1].cast("long"))
+    return F.when(c.rlike(CLOCK_PATTERN), F.split(c, ":")[index - 1].try_cast("long"))
 
 
 def service_seconds(c) -> Column:
     """Seconds from the start of the service day: ``h*3600 + m*60 + s``.
 
-    Null for null or unparseable text. Minutes and seconds are not range-checked here (a clock
+    Null for null or unparseable text, and for more seconds than an int holds. Minutes and seconds are not range-checked here (a clock
     of ``7:75:00`` reads as 7 h 75 min), matching how the headway jobs read clocks; use
     :func:`is_strict_clock` to require both below 60. One pattern test guards the split, so the
     parse costs one regular-expression match per value.
     """
     c = _as_col(c)
     parts = F.split(c, ":")
-    total = (parts[0].cast("long") * 3600 + parts[1].cast("long") * 60
-             + parts[2].cast("long"))
-    return F.when(c.rlike(_CHECKED_PATTERN), total).try_cast("int")
+    hours = F.try_multiply(parts[0].try_cast("long"), F.lit(3600))
+    total = F.try_add(hours, parts[1].try_cast("long") * 60 + parts[2].try_cast("long"))
+    return F.when(c.rlike(CLOCK_PATTERN), total).try_cast("int")
 
 
 def is_clock(c) -> Column:

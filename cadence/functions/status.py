@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadence.config import HOLIDAY_CODE, SATURDAY_CODE, SUNDAY_CODE
 
 # "on" with no letter or digit on either side.
-_ON_WORD = r"(^|[^A-Za-z0-9])on([^A-Za-z0-9]|$)"
+_ON_WORD = r"(^|[^\p{L}\p{N}])on([^\p{L}\p{N}]|$)"
 
 
 def status_passes(status: Column, match: str) -> Column:
