@@ -27,10 +27,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from cadence.functions.clock import gtfs_date, is_strict_clock, service_seconds
-from cadence.sources.tables import RAW_SCHEMAS, TIMETABLE_TABLES, FeedTables
+from cadence.sources.tables import RAW_SCHEMAS, TIMETABLE_TABLES, FeedTables, read_if_there
 
 # Columns that must be present for a row to be usable, per table.
 REQUIRED = {
@@ -47,13 +47,9 @@ DATE_COLUMNS = {"calendar": ("start_date", "end_date"), "calendar_dates": ("date
 CLOCK_COLUMNS = {"stop_times": ("arrival_time", "departure_time")}
 
 COUNT_COLUMNS = ("feed_id", "table_name", "rows_read", "rows_kept", "rows_quarantined")
-
-
-
-def _kept():
-    """The ``kept`` partition value as a boolean, however folder names were typed on read."""
-    return F.col("kept").cast("boolean")
-
+COUNT_SCHEMA = ("feed_id string, table_name string, rows_read long, rows_kept long, rows_quarantined long, "
+                "attempt string")
+LEDGER_SCHEMA = "feed_id string, attempt string, finished_at timestamp"
 
 def _bound(df: DataFrame, table: str) -> DataFrame:
     """Select the table's columns by name, cast to the raw schema; absent columns are null."""
@@ -127,15 +123,15 @@ class Landing:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.option("basePath", path).parquet(path)
-        except AnalysisException:
-            return None
+    def _checked_schema(self, table: str) -> T.StructType:
+        """Columns of a table's checked rows as written, with the partition values as text and boolean."""
+        empty = self.spark.createDataFrame([], RAW_SCHEMAS[table])
+        return T.StructType([*checked(validate(empty, table), table).schema.fields,
+                             T.StructField("attempt", T.StringType())])
 
     def ledger(self) -> DataFrame | None:
         """(feed_id, attempt) of each finished feed's newest attempt."""
-        log = self._read(self.root + "/ledger")
+        log = read_if_there(self.spark, self.root + "/ledger", LEDGER_SCHEMA)
         if log is None:
             return None
         newest = log.groupBy("feed_id").agg(F.max(F.struct("finished_at", "attempt"))
@@ -149,21 +145,21 @@ class Landing:
         return df.join(led, ["feed_id", "attempt"], "left_semi").drop("attempt")
 
     def _checked(self, table: str) -> DataFrame | None:
-        return self.finished(self._read(f"{self.root}/checked/{table}"))
+        return self.finished(read_if_there(self.spark, f"{self.root}/checked/{table}", self._checked_schema(table)))
 
     def typed_table(self, table: str) -> DataFrame | None:
         """Kept rows of every finished feed, typed."""
         rows = self._checked(table)
-        return None if rows is None else rows.where(_kept()).select(*typed_names(table))
+        return None if rows is None else rows.where(F.col("kept")).select(*typed_names(table))
 
     def quarantine_table(self, table: str) -> DataFrame | None:
         """Quarantined rows of every finished feed: raw values and the reason."""
         rows = self._checked(table)
-        return None if rows is None else (rows.where(~_kept())
+        return None if rows is None else (rows.where(~F.col("kept"))
                                           .select("feed_id", "raw.*", "reason"))
 
     def counts(self) -> DataFrame | None:
-        got = self.finished(self._read(self.root + "/counts"))
+        got = self.finished(read_if_there(self.spark, self.root + "/counts", COUNT_SCHEMA))
         return None if got is None else got.select(*COUNT_COLUMNS)
 
     def land(self, raw: FeedTables, feeds: DataFrame | None = None,
@@ -179,12 +175,13 @@ class Landing:
             src = raw.table(table)
             if feeds is not None:
                 src = src.join(feeds, "feed_id", "left_semi")
-            (checked(validate(src, table), table).write.mode("errorifexists")
+            (checked(validate(src, table), table).hint("rebalance", "feed_id", "kept")
+             .write.mode("errorifexists")
              .partitionBy("feed_id", "kept")
              .parquet(f"{self.root}/checked/{table}/attempt={attempt}"))
         counts = None
         for table in tables:
-            both = (self._per_feed(f"{self.root}/checked/{table}/attempt={attempt}")
+            both = (self._per_feed(table, attempt)
                     .select("feed_id", F.lit(table).alias("table_name"), "rows_kept",
                             "rows_quarantined"))
             counts = both if counts is None else counts.unionByName(both)
@@ -201,15 +198,13 @@ class Landing:
          .write.mode("append").parquet(self.root + "/ledger"))
         return attempt
 
-    def _per_feed(self, path: str) -> DataFrame:
+    def _per_feed(self, table: str, attempt: str) -> DataFrame:
         """(feed_id, rows_kept, rows_quarantined) of one attempt's written files."""
-        df = self._read(path)
-        if df is None:
-            return self.spark.createDataFrame(
-                [], "feed_id string, rows_kept long, rows_quarantined long")
-        return (df.groupBy("feed_id")
-                .agg(F.count(F.when(_kept(), 1)).alias("rows_kept"),
-                     F.count(F.when(~_kept(), 1)).alias("rows_quarantined")))
+        rows = self.spark.read.schema(self._checked_schema(table)).parquet(
+            f"{self.root}/checked/{table}/attempt={attempt}")
+        return (rows.groupBy("feed_id")
+                .agg(F.count(F.when(F.col("kept"), 1)).alias("rows_kept"),
+                     F.count(F.when(~F.col("kept"), 1)).alias("rows_quarantined")))
 
 
 def ingest_feed_tables(spark: SparkSession, raw: FeedTables, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 S = T.StringType()
 I = T.IntegerType()
@@ -84,6 +85,20 @@ def table_path(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name + ".parquet"
 
 
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """Rows under ``path`` in the given schema; None if nothing was ever written there.
+
+    The schema keeps partition values as they are: without it, folders ``feed_id=007`` and ``feed_id=7``
+    would both be read as the number 7. Any other failure to read is an error.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 @dataclass
 class FeedTables:
     """Lazy access to the timetable tables under ``root`` (``<root>/<table>.parquet``)."""

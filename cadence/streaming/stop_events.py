@@ -1,27 +1,26 @@
 """Weekday route statistics kept up to date from stop events that land as a stream.
 
 Events of one series may arrive in any order and over many micro-batches, so no headway is final
-until its feed is complete. Each micro-batch therefore:
-
-1. joins the new events to the static trip context (a stream-static join) and appends the
-   resulting distinct departures to a landed table partitioned by feed;
-2. recomputes headways and route statistics for the feeds that batch touched, over all of
-   their landed departures, and replaces those feeds' rows in the statistics table.
+until its feed is complete. Each micro-batch only joins its events to the static trip context and
+appends the distinct departures to a landed table. When the stream has reached its end, headways and
+statistics are computed once for each feed that got new departures, over all it has landed.
 
 Appending is safe to replay: departures are a set and are deduplicated when read, so a batch
-written twice after a failure changes nothing. Feeds not touched by a batch are not recomputed.
+written twice after a failure changes nothing. A run cut off before its statistics are stored leaves
+batches newer than the last snapshot, which the next run takes up.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.config import PARITY, WEEKDAY, Profile
 from cadence.functions.clock import service_seconds
 from cadence.operators import headways as hw
 from cadence.operators import services, stats
-from cadence.sources.tables import RAW_SCHEMAS, FeedTables
+from cadence.sources.tables import RAW_SCHEMAS, FeedTables, read_if_there
 from cadence.streaming.store import SnapshotTable
 
 
@@ -33,41 +32,48 @@ def read_stop_times_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def _departures(events: DataFrame, trips: DataFrame) -> DataFrame:
+    """Distinct timed departures of the given trips."""
+    return (events.select("feed_id", "trip_id", "stop_id", "departure_time",
+                          service_seconds("departure_time").alias("dep_seconds"))
+            .where(F.col("stop_id").isNotNull() & F.col("dep_seconds").isNotNull())
+            .join(trips, ["feed_id", "trip_id"])
+            .select(*hw.SERIES_KEY, "departure_time", "status", "dep_seconds").distinct())
+
+
 def maintain_route_stats(spark: SparkSession, static: FeedTables, stop_times_path: str,
                          work: str, day_type: str = WEEKDAY, profile: Profile = PARITY,
                          max_files_per_trigger: int | None = None) -> SnapshotTable:
     """Run the stop-event stream to its end; returns the statistics snapshot table."""
     landed = work.rstrip("/") + "/departures"
     table = SnapshotTable(spark, work.rstrip("/") + "/route_stats")
-    ctx = hw.trip_context(static, services.services_for(static.calendar, day_type, profile),
-                          profile)
+    trips = hw.trip_context(static, services.services_for(static.calendar, day_type, profile),
+                            profile)
+    empty = _departures(spark.createDataFrame([], RAW_SCHEMAS["stop_times"]), trips)
 
     def handle(batch: DataFrame, batch_id: int):
-        deps = (batch.select("feed_id", "trip_id", "stop_id", "departure_time",
-                             service_seconds("departure_time").alias("dep_seconds"))
-                .where(F.col("stop_id").isNotNull() & F.col("dep_seconds").isNotNull())
-                .join(ctx, ["feed_id", "trip_id"])
-                .select(*hw.SERIES_KEY, "departure_time", "status", "dep_seconds")
-                .distinct()
-                .persist())
-        try:
-            deps.write.mode("append").partitionBy("feed_id").parquet(landed)
-            touched = deps.select("feed_id").distinct()
-            feed_deps = (spark.read.parquet(landed)
-                         .join(touched, "feed_id", "left_semi")
-                         .select(*hw.SERIES_KEY, "departure_time", "status", "dep_seconds")
-                         .distinct())
-            fresh = stats.route_stats(hw.assign_periods(
-                hw.headways_from_departures(feed_deps, profile.cap_minutes), profile))
-            prev = table.read(before_batch=batch_id)
-            merged = fresh if prev is None else (
-                prev.join(touched, "feed_id", "left_anti").unionByName(fresh))
-            table.replace(merged, batch_id)
-        finally:
-            deps.unpersist()
+        (_departures(batch, trips).withColumn("batch", F.lit(batch_id).cast("long"))
+         .hint("rebalance", "feed_id").write.mode("append").partitionBy("batch", "feed_id")
+         .parquet(landed))
 
     stream = read_stop_times_stream(spark, stop_times_path, max_files_per_trigger)
     q = (stream.writeStream.option("checkpointLocation", work.rstrip("/") + "/_checkpoint")
          .foreachBatch(handle).trigger(availableNow=True).start())
     q.awaitTermination()
+
+    schema = T.StructType([*empty.schema.fields, T.StructField("batch", T.LongType())])
+    rows = read_if_there(spark, landed, schema)
+    rows = spark.createDataFrame([], schema) if rows is None else rows
+    done = table.newest_batch()
+    new = rows if done is None else rows.where(F.col("batch") > done)
+    last = new.agg(F.max("batch")).first()[0]
+    if last is None and done is not None:
+        return table
+    touched = new.select("feed_id").distinct()
+    departures = rows.join(touched, "feed_id", "left_semi").select(empty.columns).distinct()
+    fresh = stats.route_stats(hw.assign_periods(
+        hw.headways_from_departures(departures, profile.cap_minutes), profile))
+    stored = table.read()
+    table.replace(fresh if stored is None else
+                  stored.join(touched, "feed_id", "left_anti").unionByName(fresh), last or 0)
     return table

@@ -15,7 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from cadence.sources.tables import read_if_there
 
 
 class SnapshotTable:
@@ -25,10 +26,12 @@ class SnapshotTable:
         self.log_path = self.root + "/_commits"
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
+        return read_if_there(self.spark, self.log_path, "batch_id long, path string, committed_at timestamp")
+
+    def newest_batch(self) -> int | None:
+        """The highest batch that has a committed snapshot."""
+        log = self._commits()
+        return None if log is None else log.agg(F.max("batch_id")).first()[0]
 
     def latest_path(self, before_batch: int | None = None) -> str | None:
         log = self._commits()
