@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.clock import service_seconds
-from cadence.operators.reports import BROADCAST_LIST_LIMIT
 
 SERIES = ["feed_id", "route_id", "direction_id", "stop_id"]
 
@@ -92,21 +91,16 @@ def stop_report_multiplication(stop_stats_df: DataFrame) -> DataFrame:
     return statuses.join(rows, SERIES).select(*SERIES, "statuses", "report_rows")
 
 
-def route_list_coverage(route_stats_df: DataFrame, route_list) -> DataFrame:
-    """Listed names without statistics in a feed, and routes with statistics the list drops."""
+def route_list_coverage(route_stats_df: DataFrame, feeds: DataFrame, route_list) -> DataFrame:
+    """Listed names without statistics in each of ``feeds``, and routes with statistics the list drops."""
     names = list(dict.fromkeys(route_list))
     routes = route_stats_df.select("feed_id", F.col("route_id").alias("route_name")).distinct()
     listed = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-    per_feed_list = (routes.select("feed_id").distinct()
-                     .select("feed_id", F.posexplode(listed).alias("_pos", "route_name")))
-    missing = (per_feed_list.join(routes, ["feed_id", "route_name"], "left_anti")
+    missing = (feeds.select("feed_id", F.posexplode(listed).alias("_pos", "route_name"))
+               .join(routes, ["feed_id", "route_name"], "left_anti")
                .select("feed_id", "route_name", F.lit("listed_without_data").alias("finding"),
                        (F.col("_pos") + 1).cast("long").alias("position")))
-    listed_df = route_stats_df.sparkSession.createDataFrame(
-        [(n,) for n in names], "route_name string")
-    if len(names) <= BROADCAST_LIST_LIMIT:
-        listed_df = F.broadcast(listed_df)
-    unlisted = (routes.join(listed_df, "route_name", "left_anti")
+    unlisted = (routes.where(~F.coalesce(F.array_contains(listed, F.col("route_name")), F.lit(False)))
                 .select("feed_id", "route_name", F.lit("unlisted").alias("finding"),
                         F.lit(None).cast("long").alias("position")))
     return missing.unionByName(unlisted)

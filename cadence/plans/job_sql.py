@@ -7,7 +7,7 @@ text is written for clarity, not speed; the tests compare each job with it row f
 
 from __future__ import annotations
 
-from cadence.plans.jobs import PUBLISHED_ROUTE_LIST
+from cadence.plans.jobs import EXAMPLE_ROUTE_LIST
 
 
 def _services_sql(day_type: str, status_match: str = "substring") -> str:
@@ -831,19 +831,20 @@ def route_list_coverage_sql(route_list) -> str:
     values = ", ".join("('" + n.replace("'", "''") + f"', {i + 1})" for i, n in enumerate(names))
     return (_WEEKDAY_ROUTE_STATS_CTES + f""",
 listed(route_name, position) AS (VALUES {values}),
-routes AS (SELECT DISTINCT feed_id, route_id AS route_name FROM route_stats),
-feeds AS (SELECT DISTINCT feed_id FROM route_stats)
+found AS (SELECT DISTINCT feed_id, route_id AS route_name FROM route_stats),
+feeds AS (SELECT feed_id FROM calendar UNION SELECT feed_id FROM trips UNION SELECT feed_id FROM routes
+          UNION SELECT feed_id FROM stop_times)
 SELECT f.feed_id, l.route_name, 'listed_without_data' AS finding, l.position::BIGINT AS position
 FROM feeds f CROSS JOIN listed l
-WHERE NOT EXISTS (SELECT 1 FROM routes r WHERE r.feed_id = f.feed_id
+WHERE NOT EXISTS (SELECT 1 FROM found r WHERE r.feed_id = f.feed_id
                   AND r.route_name = l.route_name)
 UNION ALL
 SELECT r.feed_id, r.route_name, 'unlisted', CAST(NULL AS BIGINT)
-FROM routes r WHERE r.route_name NOT IN (SELECT route_name FROM listed)
+FROM found r WHERE r.route_name NOT IN (SELECT route_name FROM listed)
 """)
 
 
-ROUTE_LIST_COVERAGE_SQL = route_list_coverage_sql(PUBLISHED_ROUTE_LIST)
+ROUTE_LIST_COVERAGE_SQL = route_list_coverage_sql(EXAMPLE_ROUTE_LIST)
 
 HEADWAY_REGULARITY_SQL = WEEKDAY_HEADWAY_CTES + PARITY_PERIODS_CTE + """,
 medians AS (
