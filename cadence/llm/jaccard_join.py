@@ -11,9 +11,10 @@ transpose counts the shingles that two documents share. Two bounds keep the prod
   tiles of bounded size. Each task multiplies one pair of tiles, adds up overlaps shingle by shingle,
   and drops the pairs that their two sizes rule out.
 
-Copies with equal shingle sets are one row of the matrix. An equal block can only be missed when every
-block on which a pair agrees is empty; with the spare blocks the chance is below one in a million for pairs
-exactly at the threshold.
+Copies with equal shingle sets are one row of the matrix. Where there are many blocks, those with only one or
+two shingles don't count as equal, since a common phrase would bring unrelated documents together. A pair is
+missed if it agrees on no larger block; as it agrees on a third of all blocks or more, the chance is about one
+in 100,000 for pairs exactly at the threshold, and far lower for closer ones.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from cadence.llm.tables import free_name, write_step
 from cadence.llm.words import mix, shingle_sets, slices
 
 #: Documents in a tile of the product.
-TILE_ROWS = 128
+TILE_ROWS = 1024
 #: Column blocks beyond the largest number of differing shingles.
 SPARE_BLOCKS = 2
 
@@ -48,9 +49,8 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 3, percent: int = 9
     text = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sets = write_step(text.mapInArrow(_contents(shingle_words), "id long, n long, content long"))
     heads = write_step(sets.where("n > 0").groupBy("content").agg(F.min("id").alias("id")))
-    met = connected_components(_meeting(text.mapInArrow(_block_keys(shingle_words, percent), "block long, content long")))
-    row_blocks = write_step(met.select(F.col("id").alias("content"), F.col("component_id").alias("row_block"))
-                            .join(heads, "content").select("id", "row_block"))
+    met = connected_components(_meeting(text.mapInArrow(_block_keys(shingle_words, percent), "block long, id long")))
+    row_blocks = write_step(met.withColumnRenamed("component_id", "row_block").join(heads.select("id"), "id"))
     linked = connected_components(_multiply(text, row_blocks, shingle_words, percent))
     classes = write_step(heads.join(linked, "id", "left")
                          .select("content", F.coalesce("component_id", "id").alias("component_id")))
@@ -69,9 +69,9 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
 
 def _meeting(keys: DataFrame) -> DataFrame:
-    """Link each shingle set with the one before it among those with an equal column block."""
-    before = F.lag("content").over(Window.partitionBy("block").orderBy("content"))
-    return keys.select(F.col("content").alias("a"), before.alias("b")).where("a <> b")
+    """Link each document with the one before it among those with an equal column block."""
+    before = F.lag("id").over(Window.partitionBy("block").orderBy("id"))
+    return keys.select(F.col("id").alias("a"), before.alias("b")).where("a <> b")
 
 
 def size_classes(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -93,54 +93,60 @@ def _contents(shingle_words: int):
         for batch in batches:
             for first, part in slices(batch.column("text")):
                 bounds, values = shingle_sets(part, shingle_words)
+                total = np.append(np.uint64(0), np.cumsum(mix(values ^ _CONTENT)))
+                content = mix(total[bounds[1:]] - total[bounds[:-1]])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(first, len(part)), pa.array(np.diff(bounds)),
-                     pa.array(_content_of(bounds, values).view(np.int64))], ["id", "n", "content"])
+                     pa.array(content.view(np.int64))], ["id", "n", "content"])
     return run
 
 
-def _content_of(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
-    total = np.append(np.uint64(0), np.cumsum(mix(values ^ _CONTENT)))
-    return mix(total[bounds[1:]] - total[bounds[:-1]])
-
-
 def _block_keys(shingle_words: int, percent: int):
-    """A key for what each text has in each column block, for its own size class and the next larger one."""
+    """A key for what each text has in each column block, for its size class and the next one if that is close."""
     classes = size_classes(percent)
     counts = np.array([column_blocks(int(c) - 1, percent) for c in classes[1:]], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in slices(batch.column("text")):
+            for start, part in slices(batch.column("text")):
                 bounds, values = shingle_sets(part, shingle_words)
                 if not len(values):
                     continue
                 sizes = np.diff(bounds)
                 owner = np.repeat(np.arange(len(part)), sizes)
                 kind = np.searchsorted(classes, sizes, side="right") - 1
-                content, scattered = _content_of(bounds, values).view(np.int64), mix(values)
+                ids, scattered = batch.column("id").slice(start, len(part)), mix(values)
+                close = (sizes > 0) & (sizes * 100 // percent >= classes[kind + 1])
                 for level in (kind, kind + 1):
+                    if level is not kind:
+                        near = close[owner]
+                        values, owner, scattered = values[near], owner[near], scattered[near]
+                        if not len(values):
+                            break
                     block = ((values >> np.uint64(32)) * counts[level[owner]]) >> np.uint64(32)
                     new = np.append(True, (block[1:] != block[:-1]) | (owner[1:] != owner[:-1]))
                     first = np.flatnonzero(new)
+                    count = counts[level[owner[first]]]
+                    telling = np.diff(first, append=len(values)) >= 1 + (count >= 16) + (count >= 32)
                     place = mix(block[first] * np.uint64(4096) + level[owner[first]].astype(np.uint64))
                     keys = mix(np.add.reduceat(scattered, first) + place)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.view(np.int64)), pa.array(content[owner[first]])], ["block", "content"])
+                        [pa.array(keys[telling].view(np.int64)), ids.take(pa.array(owner[first[telling]]))],
+                        ["block", "id"])
     return run
 
 
 def _multiply(text: DataFrame, row_blocks: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Multiply each pair of tiles of a row block; return links that connect what belongs together."""
     tiles = F.ceil(F.count("*") / TILE_ROWS).cast("int")
-    sizes = write_step(row_blocks.groupBy("row_block").agg(tiles.alias("tiles")))
-    rows = write_step(text.join(row_blocks.hint("merge"), "id").mapInArrow(  # row blocks grow with the texts
-        _sets_as_bytes(shingle_words), "id long, row_block long, shingles binary"))
+    sizes = row_blocks.groupBy("row_block").agg(tiles.alias("tiles"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    placed = (rows.join(sizes, "row_block").withColumn("tile", tile)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-              .select("row_block", F.least("tile", "other").alias("upper"),
-                      F.greatest("tile", "other").alias("lower"), "id", "shingles"))
+    tiled = write_step(row_blocks.join(sizes, "row_block").select("id", "row_block", "tiles", tile.alias("tile")))
+    # Row blocks grow with the texts, so they are merged with them and never sent to every task.
+    rows = text.join(tiled.hint("merge"), "id").mapInArrow(
+        _sets_as_bytes(shingle_words), "id long, row_block long, tiles int, tile int, shingles binary")
+    placed = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "row_block", F.least("tile", "other").alias("upper"), F.greatest("tile", "other").alias("lower"), "id", "shingles")
     return placed.groupBy("row_block", "upper", "lower").applyInArrow(
         lambda table: _link_tile(table, percent), "a long, b long")
 
@@ -151,10 +157,10 @@ def _sets_as_bytes(shingle_words: int):
             for first, part in slices(batch.column("text")):
                 bounds, values = shingle_sets(part, shingle_words)
                 sets = [values[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                names = ["id", "row_block", "tiles", "tile"]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, len(part)),
-                     batch.column("row_block").slice(first, len(part)), pa.array(sets, pa.binary())],
-                    ["id", "row_block", "shingles"])
+                    [*(batch.column(name).slice(first, len(part)) for name in names), pa.array(sets, pa.binary())],
+                    [*names, "shingles"])
     return run
 
 

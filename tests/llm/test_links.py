@@ -81,7 +81,8 @@ def test_blocks_outnumber_what_a_linked_pair_may_differ_in():
         for small in range(1, 400):
             for large in range(small, small * 100 // percent + 1):
                 kind = np.searchsorted(bounds, large, side="right") - 1
-                assert np.searchsorted(bounds, small, side="right") - 1 in (kind, kind - 1)
+                own = np.searchsorted(bounds, small, side="right") - 1
+                assert own == kind or own == kind - 1 and small * 100 // percent >= bounds[kind]
                 shared = -(-percent * (small + large) // (100 + percent))
                 assert small + large - 2 * shared < column_blocks(int(bounds[kind + 1]) - 1, percent)
 
