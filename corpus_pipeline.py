@@ -20,8 +20,13 @@ from cadence.llm.quality_rules import keep_good
 from cadence.llm.tables import read_table, write_step
 
 
+#: Documents that pass between Spark and Python at once. Texts are long, and a worker holds a few batches.
+BATCH_ROWS = 2000
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents with too few words or too much repetition, and those of sources that mostly fail."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return keep_good(docs, host=F.col("source"))
 
 
