@@ -194,8 +194,8 @@ def test_write_map_layers_reads_back(spark, feed_dir, tmp_path):
 
 def test_written_reports_carry_published_headers(spark, feed_dir, tmp_path):
     route_dir = str(tmp_path / "routes")
-    counts = jobs.write_route_report(spark, feed_dir, route_dir).collect()
-    assert [(r.feed_id, r.rows) for r in counts] == [(FEED, 3)]
+    records = jobs.write_route_report(spark, feed_dir, route_dir).collect()
+    assert [(r.feed_id, r.record_no) for r in records] == [(FEED, n) for n in (1, 2, 3, 4)]
     route_csv = spark.read.option("header", "true").csv(route_dir)
     assert route_csv.columns[:3] == ["Route", "EM Median Headways (Min)", "AM Median Headways (Min)"]
     assert "NT Headway Std Dev (Min)" in route_csv.columns and "PM Stop Count" in route_csv.columns
