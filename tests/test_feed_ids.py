@@ -105,6 +105,7 @@ def test_report_files_keep_padding_quotes_and_order(spark, two_feeds, tmp_path):
     out = str(tmp_path / "routes")
     found = jobs.write_route_report(spark, folder, out, route_list=["2", "1", ' A "x", ']).where("feed_id = '007'")
     records = [r.record for r in found.orderBy("record_no").collect()]
+    assert [r.record_no for r in found.orderBy("record_no").collect()] == [1, 2, 3]
     assert records[0].startswith('"Route","EM Median Headways (Min)","AM Median Headways (Min)"') and len(records) == 3
     assert records[1].startswith('"1",') and records[2].startswith('" A ""x"", ",NA,')
     assert len([f for f in os.listdir(out + "/feed_id=007") if f.endswith(".csv")]) == 1
