@@ -40,15 +40,17 @@ def unserved_stops(stops: DataFrame, departures: DataFrame) -> DataFrame:
 def trips_per_hour(stop_times: DataFrame, trip_ctx: DataFrame) -> DataFrame:
     """Trips starting in each hour of the service day per route and direction.
 
-    A trip starts at the parsed time of its lowest-sequence event with a usable clock; one
-    aggregate per trip finds it (a trip's events are few), then trips are counted per hour.
+    A trip starts at the parsed time of its lowest-sequence event with a usable clock; events
+    without a sequence come last. One aggregate per trip finds it (a trip's events are few), then
+    trips are counted per hour.
     """
     starts = (stop_times
               .select("feed_id", "trip_id", "stop_sequence",
                       service_seconds("departure_time").alias("_sec"))
-              .where(F.col("_sec").isNotNull() & F.col("stop_sequence").isNotNull())
+              .where(F.col("_sec").isNotNull())
               .groupBy("feed_id", "trip_id")
-              .agg(F.min(F.struct("stop_sequence", "_sec")).alias("_first"))
+              .agg(F.min(F.struct(F.col("stop_sequence").isNull().alias("_last"), "stop_sequence", "_sec"))
+                   .alias("_first"))
               .select("feed_id", "trip_id", F.col("_first._sec").alias("_start")))
     trips = trip_ctx.select("feed_id", "trip_id", "route_id", "direction_id").distinct()
     return (starts.join(trips, ["feed_id", "trip_id"])

@@ -130,6 +130,21 @@ def headways(feed: FeedTables, day_type: str = WEEKDAY, profile: Profile = PARIT
     return headways_from_departures(deps, profile.cap_minutes, tags)
 
 
+def headways_of_days(feed: FeedTables, running: DataFrame, profile: Profile = PARITY) -> DataFrame:
+    """Headways between the departures of all services that run together on a day, tagged ``first_date``.
+
+    ``running`` lists (feed_id, first_date, service_id): the services of each kind of day. Departures are
+    collapsed within each service first, so only distinct ones are repeated for the days that share a
+    service. Status never splits a group.
+    """
+    keyless = replace(profile, status_in_key=False)
+    each = running.select("feed_id", "service_id", F.col("service_id").alias("service"))
+    departures = (timed_departures(feed, each, keyless, ("service",))
+                  .join(running.withColumnRenamed("service_id", "service"), ["feed_id", "service"])
+                  .select("first_date", *SERIES_KEY, "departure_time", "status", "dep_seconds").distinct())
+    return headways_from_departures(departures, profile.cap_minutes, ("first_date",))
+
+
 def day_flag_headways(feed: FeedTables, profile: Profile = PARITY) -> DataFrame:
     """Weekday headways of feeds without day codes, chosen by the Monday-Friday flags.
 
@@ -162,30 +177,13 @@ def assign_periods(headway_rows: DataFrame, profile: Profile = PARITY) -> DataFr
     return headway_rows.withColumn("period", F.explode(names))
 
 
-def raw_events(feed: FeedTables, services: DataFrame, profile: Profile = PARITY) -> DataFrame:
-    """Stop events of the chosen services before any dedupe, one row per joined combination.
+def service_events(feed: FeedTables, services: DataFrame, profile: Profile = PARITY) -> DataFrame:
+    """Stop events of the chosen services before the dedupe of departures.
 
-    Each stop event appears once per matching trips row, routes row and calendar row of its
-    service, as a plain join of the tables gives them; events with a null route name,
-    direction, stop or time are left out. Used to measure what the dedupe removes.
+    Each stop event appears once per status of its service, however often the trip, its route or
+    its service are listed; events with a null route name, direction, stop or time are left out.
     """
-    routes = (feed.routes.where(F.col("route_short_name").isNotNull())
-              .select("feed_id", "route_id", F.col("route_short_name").alias("_route_name")))
-    trips = (feed.trips.where(F.col("direction_id").isNotNull())
-             .select("feed_id", "trip_id", "route_id", "service_id", "direction_id")
-             .join(routes, ["feed_id", "route_id"]))
-    if profile.status_in_key:
-        cal = (feed.calendar
-               .select("feed_id", "service_id",
-                       F.coalesce(F.col("events_and_status"), F.lit("")).alias("status"))
-               .join(services, ["feed_id", "service_id"], "left_semi"))
-        trips = trips.join(cal, ["feed_id", "service_id"])
-    else:
-        trips = (trips.join(services, ["feed_id", "service_id"], "left_semi")
-                 .withColumn("status", F.lit(None).cast("string")))
-    events = (feed.stop_times.where(F.col("stop_id").isNotNull()
-                                    & F.col("departure_time").isNotNull())
+    events = (feed.stop_times.where(F.col("stop_id").isNotNull() & F.col("departure_time").isNotNull())
               .select("feed_id", "trip_id", "stop_id", "departure_time"))
-    return (events.join(trips, ["feed_id", "trip_id"])
-            .select("feed_id", F.col("_route_name").alias("route_id"), "direction_id", "stop_id",
-                    "departure_time", "status"))
+    return (events.join(trip_context(feed, services, profile), ["feed_id", "trip_id"])
+            .select(*SERIES_KEY, "departure_time", "status"))

@@ -26,7 +26,8 @@ def service_day_types(calendar: DataFrame, status_match: str = "substring") -> D
 
     weekday: a day code that is none of holiday, Saturday or Sunday, and a status that passes
     (see :func:`cadence.functions.status.status_passes`). saturday, sunday, holiday: the exact
-    code; status ignored. A null code gives no class. One pass over calendar.
+    code; status ignored. A null code gives no class; a null service_id is classed like any other.
+    One pass over calendar.
     """
     days = F.col("operating_days")
     status = F.col("events_and_status")
@@ -37,7 +38,6 @@ def service_day_types(calendar: DataFrame, status_match: str = "substring") -> D
         F.when(days == HOLIDAY_CODE, F.lit(HOLIDAY)),
     ))
     return (calendar
-            .where(F.col("service_id").isNotNull())
             .select("feed_id", "service_id", F.explode(classes).alias("day_type"))
             .distinct())
 
@@ -104,6 +104,19 @@ def service_dates(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
             .distinct())
 
 
+def running_services(dates: DataFrame) -> DataFrame:
+    """Group the dates of a feed on which the same services run, given ``service_dates`` rows.
+
+    Returns (feed_id, first_date, service_ids, service_dates). A list holds at most a feed's services
+    or its dates, which don't grow with its trips.
+    """
+    by_date = (dates.groupBy("feed_id", "service_date")
+               .agg(F.array_sort(F.collect_set("service_id")).alias("service_ids")))
+    return (by_date.groupBy("feed_id", "service_ids")
+            .agg(F.min("service_date").alias("first_date"), F.collect_list("service_date").alias("service_dates"))
+            .select("feed_id", "first_date", "service_ids", "service_dates"))
+
+
 def service_patterns(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     """Give services of a feed that run on the same set of dates one pattern id.
 

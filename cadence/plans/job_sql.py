@@ -142,7 +142,7 @@ SELECT DISTINCT feed_id, service_id, day_type FROM (
   UNION ALL SELECT feed_id, service_id, 'saturday' FROM calendar WHERE operating_days = 'a'
   UNION ALL SELECT feed_id, service_id, 'sunday' FROM calendar WHERE operating_days = 's'
   UNION ALL SELECT feed_id, service_id, 'holiday' FROM calendar WHERE operating_days = 'smuwtfa'
-) WHERE service_id IS NOT NULL
+)
 """
 
 WEEKDAY_HEADWAYS_SQL = WEEKDAY_HEADWAY_CTES + """
@@ -381,10 +381,7 @@ WITH c AS (
 p AS (
   SELECT feed_id, service_id, concat_ws(',',
     CASE WHEN operating_days IS NULL THEN 'no_day_code' END,
-    CASE WHEN operating_days IS NOT NULL AND operating_days NOT IN ('smuwtfa', 'muwtf', 'a', 's')
-          AND NOT (length(operating_days) > 0
-                   AND regexp_full_match(operating_days, 's?m?u?w?t?f?a?'))
-         THEN 'unknown_day_code' END,
+    CASE WHEN operating_days = '' OR strpos('smuwtfa', operating_days) = 0 THEN 'unknown_day_code' END,
     CASE WHEN s IS NULL THEN 'bad_start_date' END,
     CASE WHEN e IS NULL THEN 'bad_end_date' END,
     CASE WHEN e < s THEN 'end_before_start' END,
@@ -444,10 +441,11 @@ WHERE (s.location_type IS NULL OR s.location_type = 0)
 TRIPS_PER_HOUR_SQL = WEEKDAY_HEADWAY_CTES + """,
 timed AS (
   SELECT feed_id, trip_id, stop_sequence, """ + CLOCK_SECONDS.format(c="departure_time") + """ AS sec
-  FROM stop_times WHERE """ + CLOCK_MATCH.format(c="departure_time") + """ AND stop_sequence IS NOT NULL
+  FROM stop_times WHERE """ + CLOCK_MATCH.format(c="departure_time") + """
 ),
 starts AS (
-  SELECT feed_id, trip_id, arg_min(sec, (stop_sequence, sec)) AS start FROM timed GROUP BY ALL
+  SELECT feed_id, trip_id, arg_min(sec, (coalesce(stop_sequence, 2147483648), sec)) AS start
+  FROM timed GROUP BY ALL
 )
 SELECT x.feed_id, x.route_id, x.direction_id, CAST(floor(s.start / 3600) AS INTEGER) AS hour,
        count(DISTINCT x.trip_id) AS trips
@@ -458,14 +456,9 @@ GROUP BY ALL
 
 DUPLICATE_DEPARTURES_SQL = WEEKDAY_HEADWAY_CTES + """,
 events AS (
-  SELECT t.feed_id, r.route_short_name AS route_id, t.direction_id, s.stop_id, s.departure_time,
-         coalesce(c.events_and_status, '') AS status
-  FROM stop_times s
-  JOIN trips t ON t.feed_id = s.feed_id AND t.trip_id = s.trip_id
-  JOIN routes r ON r.feed_id = t.feed_id AND r.route_id = t.route_id
-  JOIN calendar c ON c.feed_id = t.feed_id AND c.service_id = t.service_id
-  WHERE (t.feed_id, t.service_id) IN (SELECT (feed_id, service_id) FROM chosen_services)
-    AND r.route_short_name IS NOT NULL AND t.direction_id IS NOT NULL AND s.stop_id IS NOT NULL
+  SELECT x.feed_id, x.route_id, x.direction_id, s.stop_id, s.departure_time, x.status
+  FROM stop_times s JOIN trip_context x ON x.feed_id = s.feed_id AND x.trip_id = s.trip_id
+  WHERE x.route_id IS NOT NULL AND x.direction_id IS NOT NULL AND s.stop_id IS NOT NULL
     AND s.departure_time IS NOT NULL
 ),
 per_time AS (
@@ -802,6 +795,26 @@ service_dates AS (
 )
 """
 
+ROUTE_HEADWAYS_BY_DATE_SQL = "WITH " + _SERVICE_DATES_CTES + """,
+departures AS (
+  SELECT DISTINCT d.feed_id, d.service_date, r.route_short_name AS route_id, t.direction_id, s.stop_id,
+         s.departure_time, """ + CLOCK_SECONDS.format(c="s.departure_time") + """ AS dep_seconds
+  FROM service_dates d
+  JOIN trips t ON t.feed_id = d.feed_id AND t.service_id = d.service_id
+  JOIN routes r ON r.feed_id = t.feed_id AND r.route_id = t.route_id
+  JOIN stop_times s ON s.feed_id = t.feed_id AND s.trip_id = t.trip_id
+  WHERE r.route_short_name IS NOT NULL AND t.direction_id IS NOT NULL AND s.stop_id IS NOT NULL
+    AND """ + CLOCK_MATCH.format(c="s.departure_time") + """
+),
+led AS (
+  SELECT *, lead(dep_seconds) OVER (
+    PARTITION BY feed_id, service_date, route_id, direction_id, stop_id
+    ORDER BY dep_seconds, departure_time) - dep_seconds AS gap_seconds
+  FROM departures
+),
+headways AS (SELECT * FROM led WHERE gap_seconds < 14400)
+""" + PARITY_PERIODS_CTE + ROUTE_STATS_SELECT.replace("feed_id, period", "feed_id, service_date, period")
+
 ACTIVE_SERVICES_BY_DATE_SQL = "WITH " + _SERVICE_DATES_CTES + """,
 per_date AS (
   SELECT feed_id, service_date, count(*) AS services FROM service_dates GROUP BY ALL

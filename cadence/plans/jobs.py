@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.config import (CORRECTED, HOLIDAY, PARITY, SATURDAY, SUNDAY, WEEKDAY, Profile)
+from cadence.functions.clock import service_seconds
 from cadence.operators import headways as hw
 from cadence.operators import (coverage, geometry, profile, quality, reports, segments, services,
                                stats, versions)
 from cadence.plans import exports, refresh
 from cadence.sources import ingest
+from cadence.sources.gtfs_files import land_gtfs_files
 from cadence.streaming import arrivals, stop_events
 from cadence.plans.workspace import work_dir
 from cadence.sources.tables import FeedSubset, FeedTables
@@ -133,6 +135,18 @@ def day_type_stop_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.stop_stats(tagged, key)
 
 
+def route_headways_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route statistics of each service date, over all services that run on it."""
+    f = _feed(spark, tables_dir)
+    running = services.running_services(services.service_dates(f.calendar, f.calendar_dates))
+    dates = running.select("feed_id", "first_date", F.explode("service_dates").alias("service_date"))
+    tagged = hw.assign_periods(hw.headways_of_days(f, running.select(
+        "feed_id", "first_date", F.explode("service_ids").alias("service_id"))), PARITY)
+    by_day = stats.route_stats(tagged, ("feed_id", "first_date", "period", "route_id"))
+    return (by_day.join(dates, ["feed_id", "first_date"])
+            .select("feed_id", "service_date", *[c for c in by_day.columns if c not in ("feed_id", "first_date")]))
+
+
 def hot_feed_route_stats(spark: SparkSession, tables_dir: str,
                          feed_id: str | None = None) -> DataFrame:
     """Weekday route statistics of one feed, by default the one with most stop events."""
@@ -285,10 +299,17 @@ def segment_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_segment_maps(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
-    """Write the five weekday segment maps of every feed as GeoJSON features; count them."""
+    """Write the five weekday segment maps of every feed as GeoJSON lines along the road; return them as read back."""
+    f = _feed(spark, tables_dir)
     out_dir = out_dir or work_dir(spark, "segment_maps")
-    exports.write_features(exports.segment_features(segment_headways(spark, tables_dir)), out_dir)
-    return exports.layer_feature_counts(spark, out_dir)
+    layer = segments.segment_map_layer(segments.segment_headways(f), f.stops).persist()
+    try:
+        used = geometry.route_shapes(f.trips, f.routes, services.services_for(f.calendar), by=["direction_id"])
+        roads = segments.road_lines(layer, used, f.shapes, f.table_or_empty("shape_stops"))
+        exports.write_features(exports.segment_features(segments.along_roads(layer, roads)), out_dir)
+    finally:
+        layer.unpersist()
+    return exports.read_segment_features(spark, out_dir)
 
 
 # --- checks and analyses --------------------------------------------------------------------
@@ -337,7 +358,7 @@ def duplicate_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the departure dedupe removes, and the zero-minute headways it leaves, per route."""
     f = _feed(spark, tables_dir)
     weekday = services.services_for(f.calendar)
-    return coverage.duplicate_departures(hw.raw_events(f, weekday),
+    return coverage.duplicate_departures(hw.service_events(f, weekday),
                                          hw.headways(f, services=weekday))
 
 
@@ -433,10 +454,10 @@ def approx_stops_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Size and service span of every feed."""
+    """Size and service span of every feed; a table that the folder lacks counts as empty."""
     f = _feed(spark, tables_dir)
-    return profile.feed_summary(f.agency, f.routes, f.trips, f.stops, f.stop_times, f.calendar,
-                                f.calendar_dates)
+    return profile.feed_summary(*[f.table_or_empty(name) for name in (
+        "agency", "routes", "trips", "stops", "stop_times", "calendar", "calendar_dates")])
 
 
 def late_feed_deliveries(spark: SparkSession, tables_dir: str,
@@ -483,6 +504,14 @@ def _glob(tables_dir: str, name: str) -> str:
     return tables_dir.rstrip("/") + "/" + name + ".parquet*"
 
 
+def unpack_feed_archives(spark: SparkSession, archives: str, out_dir: str | None = None) -> DataFrame:
+    """Land all zipped feeds under ``archives`` as typed tables; return the stop events with their clocks in seconds."""
+    landed = land_gtfs_files(spark, archives, out_dir or work_dir(spark, "unpacked_archives"))
+    return _feed(spark, landed).stop_times.select(
+        "*", service_seconds("arrival_time").alias("arrival_seconds"),
+        service_seconds("departure_time").alias("departure_seconds"))
+
+
 def ingest_feed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every raw table as typed per-feed tables with quarantine; rows read/kept/quarantined."""
     return ingest.ingest_feed_tables(spark, _feed(spark, tables_dir),

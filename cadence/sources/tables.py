@@ -63,6 +63,12 @@ FEED_ARRIVALS_SCHEMA = T.StructType([
 ])
 
 
+SHAPE_STOPS_SCHEMA = T.StructType([T.StructField("feed_id", S), T.StructField("shape_id", S),
+                                   T.StructField("stop_id", S), T.StructField("shape_pt_sequence", I)])
+
+SCHEMAS = RAW_SCHEMAS | {"feed_arrivals": FEED_ARRIVALS_SCHEMA, "shape_stops": SHAPE_STOPS_SCHEMA}
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """The table's known columns by name; a column the file lacks is a typed null.
 
@@ -70,9 +76,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     may be absent from a feed's files. Present columns pass unchanged, so the projection costs
     nothing and the scan still reads only the columns a job uses.
     """
-    schema = RAW_SCHEMAS.get(name) or (FEED_ARRIVALS_SCHEMA if name == "feed_arrivals" else None)
-    if schema is None:
-        return df
+    schema = SCHEMAS[name]
     present = set(df.columns)
     if all(f.name in present for f in schema.fields):
         return df
@@ -113,8 +117,17 @@ class FeedTables:
                                         name)
         return self._cache[name]
 
+    def table_or_empty(self, name: str) -> DataFrame:
+        """The table, or one without rows if the folder doesn't hold it."""
+        try:
+            return self.table(name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], SCHEMAS[name])
+
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS or name == "feed_arrivals":
+        if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 

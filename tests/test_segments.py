@@ -10,7 +10,8 @@ import json
 
 import pytest
 
-from cadence.plans import jobs
+from cadence.plans import exports, jobs
+from cadence.sources.tables import SCHEMAS
 from feed_fixture import FEED, rows, write_feed
 
 # trip_id: [(stop_sequence, stop_id, departure clock or None)]
@@ -51,11 +52,34 @@ def test_segment_statistics_and_lines(spark, line_dir):
 
 
 def test_segment_maps_are_written_per_period(spark, line_dir, scratch_dir):
+    jobs.write_segment_maps(spark, line_dir, scratch_dir + "/maps")
     counts = {(r.kind, r.period): r.features
-              for r in jobs.write_segment_maps(spark, line_dir, scratch_dir + "/maps").collect()}
+              for r in exports.layer_feature_counts(spark, scratch_dir + "/maps").collect()}
     assert counts == {("segments", "AM"): 2, ("segments", "NT"): 2}
 
 
+def test_segments_follow_the_road(spark, line_dir, scratch_dir):
+    """Of the passes from a to b, the one with the fewest steps on the first shape counts; b to c has none."""
+    tables = rows()
+    tables["trips"] = [(FEED, t, "r1", "S0", 0, shape, None, None) for t, shape in zip(TRIPS, ["x", "x", "w", None])]
+    tables["shapes"] = [(FEED, "x", k, 21.0 + k, -157.0) for k in (9, 1, 2, 4, 5, 5)] + [(FEED, "w", 1, 20.0, -150.0)]
+    stops = [("x", "a", 1), ("x", "a", 2), ("x", "b", 1), ("x", "b", 5), ("x", "b", 5), ("x", "c", 1), ("x", "c", None),
+             ("w", "a", 1), ("w", "b", 2)]
+    for name in ("stop_times", "stops", "calendar", "routes"):
+        spark.read.parquet(f"{line_dir}/{name}.parquet").write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    for name in ("trips", "shapes"):
+        spark.createDataFrame(tables[name], SCHEMAS[name]).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    spark.createDataFrame([(FEED, *s) for s in stops], SCHEMAS["shape_stops"]).write.parquet(
+        f"{scratch_dir}/in/shape_stops.parquet")
+    found = jobs.write_segment_maps(spark, scratch_dir + "/in", scratch_dir + "/maps")
+    assert found.columns == ["feed_id", "period", "route_id", "direction_id", "from_stop_id", "to_stop_id",
+                             "mean_headway", "color_position", "line"]
+    assert {(r.period, r.from_stop_id, r.to_stop_id): (r.feed_id, r.mean_headway, r.color_position, r.line)
+            for r in found.collect()} == {
+        (period, *ends): (FEED, *values) for period in ("AM", "NT") for ends, values in {
+            ("a", "b"): (20, 1.0, [(-157.0, 23.0), (-157.0, 25.0), (-157.0, 26.0)]), ("b", "c"): (10, 0.0, None)}.items()}
+
+
 def test_segment_features_are_geojson_lines(spark, line_dir, scratch_dir):
     out = scratch_dir + "/features"
     jobs.write_segment_maps(spark, line_dir, out)
