@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -33,14 +35,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_step(frame: DataFrame) -> DataFrame:
+def write_step(frame: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Write a frame as Parquet to the shared folder and read it back.
 
-    What follows survives lost executors without computing the frame again, and plans with its real size.
+    What follows survives lost executors without computing the frame again, and plans with its real size. With
+    ``free_shuffles`` Spark drops the frame's shuffle files as soon as it is written, not at some later collection.
     """
     spark = frame.sparkSession
     path = new_folder(spark, "step")
-    frame.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true" if free_shuffles else before)
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
