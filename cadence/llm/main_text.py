@@ -25,6 +25,9 @@ _TAG = re.compile(
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: A class that tells of a page's layout, such as has-sidebar, and not of what the element is.
+_LAYOUT = re.compile(r"(?<![\w-])(?:has|with|no|without)[-_][\w-]+", re.I)
+_MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?main\b""", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content isn't part of the page's text.
@@ -58,6 +61,16 @@ NAME_COSTS = {
 ADJACENT, PER_STEP = 1.5, 0.75
 
 
+class Element(NamedTuple):
+    """An element's number is its place in the page's list; ``parent`` is the number of the one around it."""
+
+    name: str
+    parent: int
+    odds: float
+    hidden: float
+    main: bool
+
+
 class Block(NamedTuple):
     text: str
     cost: float
@@ -67,9 +80,10 @@ class Block(NamedTuple):
 def read_blocks(html: str) -> list[Block]:
     """Blocks in page order with the classifier's log odds for content and the elements that hold each."""
     blocks: list[Block] = []
-    names, odds, path = ["#page"], [0.0], [0]
+    elements, holders = [Element("#page", 0, 0.0, 0.0, False)], []
+    names, path = ["#page"], [0]
     pieces: list[str] = []
-    links, in_link, count = 0, 0, 0
+    links, in_link = 0, 0
 
     def close() -> None:
         nonlocal links
@@ -78,12 +92,13 @@ def read_blocks(html: str) -> list[Block]:
             depth = len(names)
             while names[depth - 1] in _INLINE:
                 depth -= 1
-            blocks.append(Block(text, odds[-1] + _text_odds(text, links, names[depth - 1]), tuple(path[:depth])))
+            blocks.append(Block(text, _text_odds(text, links, names[depth - 1]), tuple(path[:depth])))
+            holders.append(path[-1])
         pieces.clear()
         links = 0
 
     def leave(to: int) -> None:
-        del names[to:], odds[to:], path[to:]
+        del names[to:], path[to:]
 
     at = 0
     while at < len(html):
@@ -126,15 +141,53 @@ def read_blocks(html: str) -> list[Block]:
                     break
                 if names[k] in ("ul", "ol", "dl", "table", "select"):
                     break
-        count += 1
-        own = _element_odds(name, attributes)
-        if name == "header" and odds[-1] > 0:
-            own = 0.0  # an article's own heading
+        elements.append(Element(name, path[-1], *_element_odds(name, attributes),
+                                name == "main" or bool(_MAIN_ROLE.search(attributes))))
         names.append(name)
-        odds.append(odds[-1] + own)
-        path.append(count)
+        path.append(len(elements) - 1)
     close()
-    return blocks
+    odds = _odds_inside(elements, _wrappers(elements, blocks, holders))
+    return [block._replace(cost=odds[holder] + block.cost) for block, holder in zip(blocks, holders)]
+
+
+def _wrappers(elements: list[Element], blocks: list[Block], holders: list[int]) -> set[int]:
+    """The elements around the page's main element, whose own names say nothing against what is in it.
+
+    Without a main element, they are those that hold every article of the page and most of its text. A box of
+    related articles or comments beside the text is none of them.
+    """
+    mains = [k for k, element in enumerate(elements) if element.main]
+    articles = [] if mains else [k for k, element in enumerate(elements) if element.name == "article"]
+    if not mains and not articles:
+        return set()
+    inside, size = [0] * len(elements), [0] * len(elements)
+    for k in mains or articles:
+        inside[k] = 1
+    for block, holder in zip(blocks, holders):
+        size[holder] += len(block.text)
+    found, whole = set(), sum(size)
+    for k in range(len(elements) - 1, 0, -1):
+        # Elements are numbered as they begin, so all that is in this one has been added to it.
+        own = elements[k].main or elements[k].name == "article"
+        if not own and inside[k] and (mains or inside[k] == len(articles) and 2 * size[k] > whole):
+            found.add(k)
+        inside[elements[k].parent] += inside[k]
+        size[elements[k].parent] += size[k]
+    return found
+
+
+def _odds_inside(elements: list[Element], wrappers: set[int]) -> list[float]:
+    """What all elements around a text say for content, for each innermost element."""
+    odds = [0.0]
+    for k, element in enumerate(elements[1:], 1):
+        around, own = odds[element.parent], element.odds
+        if k in wrappers:
+            own = max(own, 0.0)
+        if element.name == "header" and around > 0:
+            odds.append(around)  # an article's own heading
+        else:
+            odds.append(around + own + element.hidden)
+    return odds
 
 
 def _after(html: str, name: str, at: int) -> int:
@@ -143,19 +196,20 @@ def _after(html: str, name: str, at: int) -> int:
     return end.end() if end else at if name == "head" else len(html)
 
 
-def _element_odds(name: str, attributes: str) -> float:
-    odds = ELEMENT_COSTS.get(name, 0.0)
+def _element_odds(name: str, attributes: str) -> tuple[float, float]:
+    """What an element's name and classes say, and what it costs to be hidden."""
+    odds, hidden = ELEMENT_COSTS.get(name, 0.0), 0.0
     if attributes and name not in ("html", "body"):
         found = set()
         for key, value in _ATTRIBUTE.findall(attributes):
             key = key.lower()
             if key == "hidden" or key == "style" and re.search(r"display\s*:\s*none", value, re.I):
-                odds -= 12.0
+                hidden -= 12.0
             elif key != "style":
-                found.update(part.lower() for part in _NAME_PART.findall(value))
+                found.update(part.lower() for part in _NAME_PART.findall(_LAYOUT.sub("", value)))
         known = [NAME_COSTS[part] for part in found if part in NAME_COSTS]
         odds += min(known, default=0.0) if min(known, default=0.0) < 0 else max(known, default=0.0)
-    return odds
+    return odds, hidden
 
 
 def _text_odds(text: str, linked: int, element: str) -> float:
