@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import word_bpe
 from cadence.llm.byte_bpe import round_trip_digests
 from cadence.llm.jaccard_join import jaccard_components
 from cadence.llm.language_model import score_documents
@@ -73,3 +74,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document; one in five is held out from what the model learns from."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_documents(read_table(spark, folder, "documents"), held_out)
+
+
+def word_token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Word-piece token ids of every document and the text that they decode to, as digests."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return word_bpe.round_trip_digests(read_table(spark, folder, "documents"), path)

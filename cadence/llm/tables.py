@@ -52,6 +52,23 @@ def write_step(frame: DataFrame, free_shuffles: bool = False) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def share_file(spark: SparkSession, purpose: str, data: bytes) -> str:
+    """Write ``data`` to a file in the shared folder, from which each machine fetches its own copy once.
+
+    Returns the name by which ``SparkFiles.get`` finds the copy in a task.
+    """
+    path = new_folder(spark, purpose)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+    spark.sparkContext.addFile(path)
+    return path.rsplit("/", 1)[1]
+
+
 def free_name(frame: DataFrame, wanted: str) -> str:
     """``wanted``, or the first of wanted_1, wanted_2, ... that isn't a column of the frame, in any case."""
     taken = {c.lower() for c in frame.columns}
