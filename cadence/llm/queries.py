@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm import word_bpe
 from cadence.llm.byte_bpe import round_trip_digests
+from cadence.llm.hard_negatives import mine_hard_negatives
 from cadence.llm.jaccard_join import jaccard_components
 from cadence.llm.language_model import score_documents
 from cadence.llm.license_scan import scan_licenses
@@ -80,3 +81,12 @@ def word_token_round_trip(spark: SparkSession, folder: str, tokenizers: str | No
     """Word-piece token ids of every document and the text that they decode to, as digests."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return word_bpe.round_trip_digests(read_table(spark, folder, "documents"), path)
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for one embedding in a hundred, against all others.
+
+    One label in seven is moved on by one first, so that some close neighbours differ in label.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, label)
