@@ -16,6 +16,7 @@ from cadence.llm.license_scan import scan_licenses
 from cadence.llm.main_text import extract_main_text
 from cadence.llm.mixing import mix_sources
 from cadence.llm.passages import repeated_passages
+from cadence.llm.phrases import mine_phrases
 from cadence.llm.quality_rules import judge
 from cadence.llm.tables import new_folder, read_table
 from cadence.llm.token_files import token_file_digests, write_token_files
@@ -90,3 +91,8 @@ def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return mine_hard_negatives(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return mine_phrases(read_table(spark, folder, "documents"))

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from cadence.llm.words import hash_words, slices, split_words
+from cadence.llm.words import hash_words, slices, split_words, spread
 
 #: Distinct pieces that a worker remembers; later ones are encoded each time they come.
 MOST_PIECES = 400_000
@@ -114,12 +114,6 @@ def flat_ids(encoded: list) -> tuple[np.ndarray, np.ndarray]:
     return sizes, np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
 
 
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions start, start + 1, ... of every run, one run after another."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-
-
 def _room(held: np.ndarray, used: int, more: int) -> np.ndarray:
     if used + more <= len(held):
         return held

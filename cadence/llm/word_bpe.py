@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.tables import share_file, write_step
-from cadence.llm.token_cache import spread
 from cadence.llm.token_files import WordTokenizer
 from cadence.llm.word_automaton import MOST_BYTES, build_automaton, map_file, mapped_automaton, pack
-from cadence.llm.words import Words, hash_words, slices, split_words
+from cadence.llm.words import Words, hash_words, slices, split_words, spread, word_texts
 
 #: A word is frequent if it is at least one in this many of all words. So the lexicon holds no more than this many.
 LEXICON_WORDS = 500_000
@@ -74,7 +73,7 @@ def count_words(docs: DataFrame, whole: bytes, text_column: str = "text") -> Dat
                 words = merged_words(part, whole)
                 places, first = _distinct(words)
                 yield pa.RecordBatch.from_arrays(
-                    [_texts(words, first), pa.array(np.bincount(places, minlength=len(first)))], ["word", "n"])
+                    [word_texts(words, first), pa.array(np.bincount(places, minlength=len(first)))], ["word", "n"])
     counted = docs.select(F.col(text_column).alias("text")).mapInArrow(run, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -152,7 +151,7 @@ def _encode(part: pa.Array, path: str, lexicon: str) -> tuple[np.ndarray, np.nda
     if len(unseen):
         rest = words._replace(start=words.start[unseen], end=words.end[unseen])
         places, first = _distinct(rest)
-        sizes, merged = _tokenizer(path).words(_texts(rest, first).to_pylist())
+        sizes, merged = _tokenizer(path).words(word_texts(rest, first).to_pylist())
         numbers[unseen] = len(bounds) - 1 + places
         bounds, ids = np.append(bounds, bounds[-1] + np.cumsum(sizes)), np.append(ids, merged)
     sizes = bounds[numbers + 1] - bounds[numbers]
@@ -168,14 +167,6 @@ def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return places, first
 
 
-def _texts(words: Words, chosen: np.ndarray) -> pa.Array:
-    """The chosen words as text."""
-    sizes = words.end[chosen] - words.start[chosen]
-    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-    return pa.StringArray.from_buffers(len(chosen), pa.py_buffer(offsets),
-                                       pa.py_buffer(words.data[spread(words.start[chosen], sizes)]))
-
-
 @functools.lru_cache(maxsize=2)
 def _lexicon(name: str):
     arrays = map_file(SparkFiles.get(name))

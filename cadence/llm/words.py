@@ -54,17 +54,17 @@ def text_offsets(column: pa.Array) -> np.ndarray:
     return offsets[column.offset:column.offset + len(column) + 1].astype(np.int64)
 
 
-def split_words(column: pa.Array) -> Words:
+def split_words(column: pa.Array, space: np.ndarray = _SPACE) -> Words:
     """Runs of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 
-    A null text has no words.
+    ``space`` may mark other bytes that end words. A null text has no words.
     """
     offsets = text_offsets(column)
     body = column.buffers()[2] if len(column) else None
     data = np.frombuffer(body, np.uint8)[offsets[0]:offsets[-1]] if body else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_SPACE[data], out=inside[:-1])
+    np.logical_not(space[data], out=inside[:-1])
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
@@ -77,6 +77,20 @@ def split_words(column: pa.Array) -> Words:
     return Words(data, offsets, np.searchsorted(offsets, start, side="right") - 1, start, end)
 
 
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of every run, one run after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def word_texts(words: Words, chosen: np.ndarray, lower: bool = False) -> pa.Array:
+    """The chosen words as text, with A-Z as a-z if ``lower``."""
+    sizes = words.end[chosen] - words.start[chosen]
+    body = words.data[spread(words.start[chosen], sizes)]
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(chosen), pa.py_buffer(offsets), pa.py_buffer(_LOWER[body] if lower else body))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values evenly."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
