@@ -33,7 +33,7 @@ NUMBERED = 30_000
 #: Leading words found at one in this many places are split by the next word; no more than this many of each length are.
 SPLIT_SHARE = 4096
 #: Bytes of text handled at once, and pointers held before they are sent.
-PART_BYTES, HELD_POINTERS = 4 << 20, 1 << 20
+PART_BYTES, HELD_POINTERS = 2 << 20, 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _IS_BREAK = np.isin(np.arange(256), np.frombuffer(BREAKS, np.uint8))
