@@ -231,8 +231,8 @@ def write_stop_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write the wide stop report as CSV files per feed; returns their records, headers once."""
     out_dir = out_dir or work_dir(spark, f"{day_type}_stop_report")
     report = reports.with_display_headers(_stop_report(spark, tables_dir, day_type))
-    header = exports.write_large_report(report, out_dir)
-    return exports.read_large_report(spark, out_dir, header)
+    exports.write_large_report(report, out_dir)
+    return exports.read_large_report(spark, out_dir)
 
 
 # --- geometry and maps ----------------------------------------------------------------------

@@ -24,6 +24,10 @@ from cadence.sources.tables import RAW_SCHEMAS, FeedTables, read_if_there
 from cadence.streaming.store import SnapshotTable
 
 
+#: The batch number under which statistics are stored while nothing has landed; the stream's first batch is 0.
+BEFORE_ANY = -1
+
+
 def read_stop_times_stream(spark: SparkSession, path: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(RAW_SCHEMAS["stop_times"])
@@ -75,5 +79,5 @@ def maintain_route_stats(spark: SparkSession, static: FeedTables, stop_times_pat
         hw.headways_from_departures(departures, profile.cap_minutes), profile))
     stored = table.read()
     table.replace(fresh if stored is None else
-                  stored.join(touched, "feed_id", "left_anti").unionByName(fresh), last or 0)
+                  stored.join(touched, "feed_id", "left_anti").unionByName(fresh), BEFORE_ANY if last is None else last)
     return table

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.clock import service_seconds
 from cadence.functions.status import status_passes
-from cadence.plans import jobs, refresh
+from cadence.plans import exports, jobs, refresh
 from cadence.sources import ingest
 from cadence.sources.tables import FEED_ARRIVALS_SCHEMA, RAW_SCHEMAS, FeedTables, read_if_there
 from cadence.streaming import stop_events
@@ -108,12 +108,32 @@ def test_report_files_keep_padding_quotes_and_order(spark, two_feeds, tmp_path):
     assert [r.record_no for r in found.orderBy("record_no").collect()] == [1, 2, 3]
     assert records[0].startswith('"Route","EM Median Headways (Min)","AM Median Headways (Min)"') and len(records) == 3
     assert records[1].startswith('"1",') and records[2].startswith('" A ""x"", ",NA,')
-    assert len([f for f in os.listdir(out + "/feed_id=007") if f.endswith(".csv")]) == 1
+    assert len([f for f in os.listdir(out + "/feed_id=007") if f.startswith("part-")]) == 1
     stops = [r.record for r in jobs.write_stop_report(spark, folder, str(tmp_path / "stops")).where("feed_id = '7'").collect()]
     assert sum(r.startswith('"Route","Direction","Stop ID",') for r in stops) == 1
     assert len(stops) == 1 + jobs.weekday_stop_report(spark, folder).where("feed_id = '7'").count()
 
 
+def test_report_files_keep_every_character(spark, two_feeds, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "FILE_RECORDS", 2)
+    folder, odd = str(tmp_path / "tables"), 'A\n\n"b"\x01,\r\n#\t\x00é \n'
+    for table in RAW_SCHEMAS:
+        frame = spark.read.parquet(f"{two_feeds}/{table}.parquet")
+        if table == "routes":
+            frame = frame.withColumn("route_short_name", F.when(F.col("route_short_name") == "A", F.lit(odd)).otherwise(F.col("route_short_name")))
+        frame.write.parquet(f"{folder}/{table}.parquet")
+    quoted = '"' + odd.replace('"', '""') + '",'
+    for write, report in ((jobs.write_route_report, jobs.weekday_route_report), (jobs.write_stop_report, jobs.weekday_stop_report)):
+        out = tmp_path / write.__name__
+        records = [r.record for r in write(spark, folder, str(out)).where("feed_id = '007'").collect()]
+        own = report(spark, folder).where("feed_id = '007'")
+        assert len(records) == 1 + own.count() and sum(r.startswith('"Route",') for r in records) == 1
+        assert sum(r.startswith(quoted) for r in records) == own.where(F.col("route") == odd).count() > 0
+        files = [file.read_bytes() for file in out.glob("feed_id=007/**/part-*")]
+        assert all(body.startswith(b'"Route",') and b"\0" not in body.replace(quoted.encode(), b"") for body in files)
+        assert sum(body.count(quoted.encode()) for body in files) == sum(r.startswith(quoted) for r in records)
+
+
 def test_landing_and_maps_write_few_files_per_feed(spark, two_feeds, tmp_path):
     ingest.ingest_feed_tables(spark, FeedTables(spark, two_feeds), str(tmp_path / "landed"))
     jobs.write_map_layers(spark, two_feeds, str(tmp_path / "maps"))

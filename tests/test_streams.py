@@ -11,7 +11,8 @@ import os
 from pyspark.sql import functions as F
 
 from cadence.plans import job_sql
-from cadence.streaming import arrivals
+from cadence.sources.tables import FeedTables
+from cadence.streaming import arrivals, stop_events
 from oracle import assert_same
 
 
@@ -40,3 +41,13 @@ def test_distinct_archives_resume_across_drops(spark, data_root, scratch_dir):
     land_second()
     store = arrivals.maintain_distinct_archives(spark, scratch_dir + "/log/*/*.parquet", work)
     assert_same(store.read(), job_sql.DISTINCT_FEED_ARCHIVES_SQL, tables)
+
+
+def test_statistics_of_an_empty_folder_take_up_what_lands_later(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    events = spark.read.parquet(os.path.join(tables, "stop_times.parquet"))
+    os.makedirs(scratch_dir + "/events")
+    run = lambda: stop_events.maintain_route_stats(spark, FeedTables(spark, tables), scratch_dir + "/events", scratch_dir + "/stats")
+    assert run().read().count() == 0 and run().read().count() == 0
+    events.write.mode("append").parquet(scratch_dir + "/events")
+    assert_same(run().read(), job_sql.STREAMED_ROUTE_STATS_SQL, tables)
