@@ -906,3 +906,116 @@ FROM new n FULL JOIN old o
  AND n.previous_feed_id = o.previous_feed_id AND n.period = o.period
  AND n.route_id = o.route_id AND n.direction_id = o.direction_id AND n.stop_id = o.stop_id
 """)
+
+# Every departure of every date, as riders could list them one by one.
+OVERNIGHT_WAITS_SQL = "WITH " + _SERVICE_DATES_CTES + """,
+moments AS (
+  SELECT DISTINCT t.feed_id, r.route_short_name AS route_id, t.direction_id, s.stop_id, d.service_date,
+         datediff('day', DATE '1970-01-01', d.service_date) * 86400 + """ + CLOCK_SECONDS.format(c="s.departure_time") + """ AS moment
+  FROM stop_times s JOIN trips t ON t.feed_id = s.feed_id AND t.trip_id = s.trip_id
+  JOIN routes r ON r.feed_id = t.feed_id AND r.route_id = t.route_id
+  JOIN service_dates d ON d.feed_id = t.feed_id AND d.service_id = t.service_id
+  WHERE r.route_short_name IS NOT NULL AND t.direction_id IS NOT NULL AND s.stop_id IS NOT NULL
+    AND """ + CLOCK_MATCH.format(c="s.departure_time") + """
+),
+lasts AS (SELECT feed_id, route_id, direction_id, stop_id, service_date, max(moment) AS moment FROM moments GROUP BY ALL),
+led AS (
+  SELECT feed_id, route_id, direction_id, stop_id, moment, lead(moment) OVER (
+    PARTITION BY feed_id, route_id, direction_id, stop_id ORDER BY moment) AS following
+  FROM (SELECT DISTINCT feed_id, route_id, direction_id, stop_id, moment FROM moments)
+)
+SELECT feed_id, route_id, direction_id, stop_id, count(*) AS waits,
+       median((following - moment) / 60.0) AS median_wait_min, max((following - moment) / 60.0) AS longest_wait_min
+FROM lasts JOIN led USING (feed_id, route_id, direction_id, stop_id, moment)
+WHERE following IS NOT NULL GROUP BY ALL
+"""
+
+_STRICT_SECONDS = "CASE WHEN " + STRICT_CLOCK + " THEN " + CLOCK_SECONDS + " END"
+
+FILL_UNTIMED_STOPS_SQL = """
+WITH clocks AS (
+  SELECT feed_id, trip_id, stop_id, stop_sequence, """ + _STRICT_SECONDS.format(c="arrival_time") + """ AS a,
+         """ + _STRICT_SECONDS.format(c="departure_time") + """ AS d FROM stop_times
+),
+given AS (SELECT feed_id, trip_id, stop_id, stop_sequence, coalesce(a, d) AS a, coalesce(d, a) AS d FROM clocks),
+places AS (
+  SELECT feed_id, trip_id, stop_sequence, min(a) AS a, max(d) AS d,
+         row_number() OVER (PARTITION BY feed_id, trip_id ORDER BY stop_sequence) AS place
+  FROM given WHERE trip_id IS NOT NULL AND stop_sequence IS NOT NULL GROUP BY feed_id, trip_id, stop_sequence
+),
+ends AS (
+  SELECT p.feed_id, p.trip_id, p.stop_sequence, p.place, max(b.place) AS lo, min(n.place) AS hi
+  FROM places p JOIN places b ON b.feed_id = p.feed_id AND b.trip_id = p.trip_id AND b.place < p.place AND b.d IS NOT NULL
+  JOIN places n ON n.feed_id = p.feed_id AND n.trip_id = p.trip_id AND n.place > p.place AND n.a IS NOT NULL
+  GROUP BY ALL
+),
+filled AS (
+  SELECT e.feed_id, e.trip_id, e.stop_sequence,
+         CAST(b.d + floor(((n.a - b.d) * (e.place - e.lo))::DOUBLE / (e.hi - e.lo)) AS INTEGER) AS t
+  FROM ends e JOIN places b ON b.feed_id = e.feed_id AND b.trip_id = e.trip_id AND b.place = e.lo
+  JOIN places n ON n.feed_id = e.feed_id AND n.trip_id = e.trip_id AND n.place = e.hi
+)
+SELECT g.feed_id, g.trip_id, g.stop_id, g.stop_sequence, coalesce(g.a, f.t)::INTEGER AS arrival_seconds,
+       coalesce(g.d, f.t)::INTEGER AS departure_seconds, g.a IS NULL AND f.t IS NOT NULL AS filled
+FROM given g LEFT JOIN filled f ON f.feed_id = g.feed_id AND f.trip_id = g.trip_id AND f.stop_sequence = g.stop_sequence
+"""
+
+_PAIRS_CTE = """
+pairs AS (
+  SELECT * FROM (SELECT agency_slug, feed_id, lag(feed_id) OVER (PARTITION BY agency_slug ORDER BY feed_version, feed_id)
+                   AS previous_feed_id
+                 FROM (SELECT agency_slug, feed_id, max(feed_version) AS feed_version FROM feed_arrivals GROUP BY ALL))
+  WHERE previous_feed_id IS NOT NULL
+)"""
+
+
+def _row_sets_sql(table: str, key: str) -> str:
+    """Each id's distinct rows of a table as one sorted list."""
+    row = "json_merge_patch(to_json(t), '{\"feed_id\": null}')::VARCHAR"
+    return (f"SELECT feed_id, '{table}' AS table_name, id, list(DISTINCT row ORDER BY row) AS rows "
+            f"FROM (SELECT feed_id, {key} AS id, {row} AS row FROM {table} t) GROUP BY ALL")
+
+
+MATCH_RENAMED_SERVICES_SQL = "WITH " + _SERVICE_DATES_CTES + ", " + _SPAN_CTE + ", " + _PAIRS_CTE + """,
+spans AS (
+  SELECT p.*, greatest(a.first_service_date, b.first_service_date) AS lo, least(a.last_service_date, b.last_service_date) AS hi
+  FROM pairs p JOIN span a ON a.feed_id = p.feed_id JOIN span b ON b.feed_id = p.previous_feed_id
+  WHERE a.first_service_date IS NOT NULL AND b.first_service_date IS NOT NULL
+    AND a.last_service_date IS NOT NULL AND b.last_service_date IS NOT NULL
+),
+olds AS (SELECT s.*, d.service_id AS id, list(d.service_date) AS days FROM spans s JOIN service_dates d
+         ON d.feed_id = s.previous_feed_id AND d.service_date BETWEEN s.lo AND s.hi GROUP BY ALL),
+news AS (SELECT s.*, d.service_id AS id, list(d.service_date) AS days FROM spans s JOIN service_dates d
+         ON d.feed_id = s.feed_id AND d.service_date BETWEEN s.lo AND s.hi GROUP BY ALL),
+shared AS (
+  SELECT o.agency_slug, o.feed_id, o.previous_feed_id, o.id AS old_id, n.id AS new_id,
+         len(list_intersect(o.days, n.days)) / len(list_distinct(list_concat(o.days, n.days))) AS overlap
+  FROM olds o JOIN news n ON n.agency_slug = o.agency_slug AND n.feed_id = o.feed_id
+),
+matched AS (
+  SELECT * FROM shared o WHERE overlap > 0 AND NOT EXISTS (
+    SELECT 1 FROM shared x WHERE x.agency_slug = o.agency_slug AND x.feed_id = o.feed_id
+      AND (x.old_id = o.old_id OR x.new_id = o.new_id) AND x.overlap > o.overlap)
+)
+SELECT agency_slug, feed_id, previous_feed_id, old_id AS old_service_id, new_id AS new_service_id, overlap FROM matched
+UNION ALL
+SELECT agency_slug, feed_id, previous_feed_id, id, NULL, NULL FROM olds o
+WHERE NOT EXISTS (SELECT 1 FROM matched m WHERE m.agency_slug = o.agency_slug AND m.feed_id = o.feed_id AND m.old_id = o.id)
+UNION ALL
+SELECT agency_slug, feed_id, previous_feed_id, NULL, id, NULL FROM news o
+WHERE NOT EXISTS (SELECT 1 FROM matched m WHERE m.agency_slug = o.agency_slug AND m.feed_id = o.feed_id AND m.new_id = o.id)
+"""
+
+FEED_VERSION_CHANGES_SQL = "WITH " + _PAIRS_CTE + ", sets AS (" + " UNION ALL ".join(
+    _row_sets_sql(table, key) for table, key in (
+        ("agency", "agency_id"), ("calendar", "service_id"), ("calendar_dates", "service_id"), ("routes", "route_id"),
+        ("trips", "trip_id"), ("stop_times", "trip_id"), ("stops", "stop_id"), ("shapes", "shape_id"), ("shape_stops", "shape_id"))) + """),
+new AS (SELECT p.*, s.table_name, s.id, s.rows FROM pairs p JOIN sets s ON s.feed_id = p.feed_id),
+old AS (SELECT p.*, s.table_name, s.id, s.rows FROM pairs p JOIN sets s ON s.feed_id = p.previous_feed_id)
+SELECT coalesce(n.agency_slug, o.agency_slug) AS agency_slug, coalesce(n.feed_id, o.feed_id) AS feed_id,
+       coalesce(n.previous_feed_id, o.previous_feed_id) AS previous_feed_id, coalesce(n.table_name, o.table_name) AS table_name,
+       coalesce(n.id, o.id) AS id, CASE WHEN o.rows IS NULL THEN 'added' WHEN n.rows IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM new n FULL JOIN old o ON n.agency_slug = o.agency_slug AND n.feed_id = o.feed_id AND n.table_name = o.table_name
+  AND n.id IS NOT DISTINCT FROM o.id
+WHERE n.rows IS DISTINCT FROM o.rows
+"""

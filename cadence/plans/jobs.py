@@ -7,14 +7,16 @@ write (landing, layers, incremental stores) take their output location from the
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.config import (CORRECTED, HOLIDAY, PARITY, SATURDAY, SUNDAY, WEEKDAY, Profile)
 from cadence.functions.clock import service_seconds
 from cadence.operators import headways as hw
-from cadence.operators import (coverage, geometry, profile, quality, reports, segments, services,
-                               stats, versions)
+from cadence.operators import (changes, coverage, geometry, journeys, matching, profile, quality, reports, segments, services,
+                               stats, tiles, timing, transfers, versions, waits)
 from cadence.plans import exports, refresh
 from cadence.sources import ingest
 from cadence.sources.gtfs_files import land_gtfs_files
@@ -271,6 +273,16 @@ def weekday_route_map_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geometry.route_map_layer(route_stats_of(f), route_lines_of(f))
 
 
+def route_map_tiles(spark: SparkSession, tables_dir: str, zooms=range(13), out_dir: str | None = None) -> DataFrame:
+    """Write the weekday route maps of all feeds as web map tiles, a folder for each; return them as read back."""
+    f = _feed(spark, tables_dir)
+    lines = route_lines_of(f)
+    layer = geometry.route_map_layer(route_stats_of(f), lines).drop("geometry")
+    out_dir = out_dir or work_dir(spark, "route_map_tiles")
+    found = layer.join(tiles.line_tiles(lines.select("feed_id", "route_id", "lines"), zooms), ["feed_id", "route_id"])
+    return tiles.write_tiles(found.select(*tiles.TILE_COLUMNS), out_dir)
+
+
 def write_map_layers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ten weekday map layers of every feed as GeoJSON features; count what was written.
 
@@ -450,6 +462,56 @@ def approx_stops_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.approx_stops_per_route(period_headways_of(_feed(spark, tables_dir)))
 
 
+def overnight_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waits from each service date's last departure to the next one, per route, direction and stop."""
+    f = _feed(spark, tables_dir)
+    return waits.overnight_waits(f, services.service_dates(f.calendar, f.calendar_dates))
+
+
+def fill_untimed_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop events in seconds, with a time for untimed ones between timed ones."""
+    return timing.fill_untimed_stops(_feed(spark, tables_dir).stop_times)
+
+
+def walking_transfers(spark: SparkSession, tables_dir: str, max_metres: float = 300,
+                      metres_per_second: float = 1.0) -> DataFrame:
+    """Stops of a feed within walking distance of each other."""
+    return transfers.walking_transfers(_feed(spark, tables_dir).stops, max_metres, metres_per_second)
+
+
+def fill_shape_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where shapes pass their stops, for the shapes that the feed doesn't place."""
+    f = _feed(spark, tables_dir)
+    return matching.fill_shape_stops(f.trips, f.stop_times, f.stops, f.shapes, f.table_or_empty("shape_stops"))
+
+
+def travel_times(spark: SparkSession, tables_dir: str, service_date: str | None = None, origin: str | None = None,
+                 start: str = "08:00:00", out_dir: str | None = None) -> DataFrame:
+    """The earliest arrival at every stop for riders who set out from one stop of each feed.
+
+    By default they set out from the stop with most trips, on the date (``yyyy-MM-dd``) with most trips.
+    """
+    f = _feed(spark, tables_dir)
+    folder = out_dir or work_dir(spark, "travel_times")
+
+    def keep(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+    dates = services.service_dates(f.calendar, f.calendar_dates)
+    if service_date is None:
+        day = journeys.busiest_date(services.active_services_by_date(f.calendar, f.calendar_dates, f.trips))
+    else:
+        day = f.stop_times.select("feed_id", F.lit(service_date).cast("date").alias("service_date")).distinct()
+    if origin is None:
+        origins = journeys.busiest_stop(f.stop_times)
+    else:
+        origins = f.stop_times.where(F.col("stop_id") == origin).select("feed_id", "stop_id").distinct()
+    hours, minutes, seconds = map(int, start.split(":"))
+    return journeys.travel_times(journeys.running_events(f.stop_times, f.trips, dates, day), transfers.walking_transfers(f.stops),
+                                 origins, hours * 3600 + minutes * 60 + seconds, keep)
+
+
 # --- feeds and deliveries -------------------------------------------------------------------
 
 
@@ -489,6 +551,19 @@ def stop_headway_change(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    ["period", "route_id", "direction_id", "stop_id"])
 
 
+def feed_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that each feed version added, removed or changed, in every table."""
+    f = _feed(spark, tables_dir)
+    return changes.feed_version_changes({name: f.table_or_empty(name) for name in changes.ID_OF_TABLE}, f.feed_arrivals)
+
+
+def match_renamed_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services of consecutive feed versions, paired by the dates on which they run."""
+    f = _feed(spark, tables_dir)
+    return changes.match_renamed_services(f.feed_arrivals, f.calendar, f.calendar_dates,
+                                          services.service_dates(f.calendar, f.calendar_dates))
+
+
 def current_route_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekday route report of each agency's current feed version."""
     f = _feed(spark, tables_dir)

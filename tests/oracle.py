@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("feed_arrivals", "agency", "calendar", "calendar_dates", "routes", "trips",
-          "stop_times", "stops", "shapes")
+          "stop_times", "stops", "shapes", "shape_stops")
 
 
 def duck_rows(sql: str, tables_dir: str):
