@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^<>]*+)>|<[!?/][^<>]*+>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: A class that tells of a page's layout, such as has-sidebar, and not of what the element is.
-_LAYOUT = re.compile(r"(?<![\w-])(?:has|with|no|without)[-_][\w-]+", re.I)
+#: A class that tells of a page's layout, a text's topic or a setting, and not of what the element is: has-sidebar,
+#: category-social, comment-enabled.
+_ASIDE = re.compile(r"(?<![\w-])(?:(?:has|with|no|without|category|cat|tag|topic|section|format|type|status|author)[-_][\w-]+"
+                    r"|[\w-]+[-_](?:enabled|disabled|open|closed|allowed|on|off|active))(?![\w-])", re.I)
 _MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?main\b""", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,6 +38,7 @@ _SKIPPED = frozenset("script style noscript template svg math iframe object text
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp "
     "small span strike strong sub sup time tt u var wbr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A start tag ends an open element of these kinds.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -50,7 +53,7 @@ ELEMENT_COSTS = {
 #: The same for words in the class, id or role of an enclosing element.
 NAME_COSTS = {
     **dict.fromkeys(["ad", "ads", "advert", "advertisement", "advertorial", "sponsor", "sponsored", "promo",
-                     "comment", "comments", "disqus", "replies", "sidebar", "nav", "navbar", "navigation", "menu",
+                     "comment", "comments", "disqus", "replies", "responses", "reviews", "discussion", "sidebar", "nav", "navbar", "navigation", "menu",
                      "breadcrumb", "breadcrumbs", "cookie", "consent", "gdpr", "popup", "modal", "newsletter",
                      "subscribe", "signup", "login", "share", "sharing", "social", "related", "recommended", "footer",
                      "complementary", "contentinfo", "dialog", "search", "pagination", "pager"], -12.0),
@@ -58,7 +61,7 @@ NAME_COSTS = {
                      "header"], -8.0),
     **dict.fromkeys(["article", "content", "entry", "post", "story", "body", "main"], 2.0)}
 #: Pull between a block and the next one, and what is left of it per step apart in the document tree.
-ADJACENT, PER_STEP = 1.5, 0.75
+ADJACENT, PER_STEP, FARTHEST = 1.5, 0.75, 100
 
 
 class Element(NamedTuple):
@@ -66,22 +69,49 @@ class Element(NamedTuple):
 
     name: str
     parent: int
+    depth: int
     odds: float
     hidden: float
     main: bool
 
 
 class Block(NamedTuple):
+    """``element`` is the innermost element that isn't part of a line of text."""
+
     text: str
     cost: float
-    path: tuple[int, ...]
+    element: int
+
+
+class OpenElements:
+    """The elements that are open at a place in the page, found by name without a look at all of them."""
+
+    def __init__(self):
+        self.names, self.numbers, self.solid = ["#page"], [0], [0]  # solid: the innermost one that isn't inline
+        self.places: dict[str, list[int]] = {}
+
+    def add(self, name: str, number: int) -> None:
+        self.places.setdefault(name, []).append(len(self.names))
+        self.names.append(name)
+        self.numbers.append(number)
+        self.solid.append(self.solid[-1] if name in _INLINE else number)
+
+    def last(self, names) -> int:
+        """The place of the innermost open element with one of the names; 0 if there is none."""
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=0)
+
+    def leave(self, to: int) -> None:
+        while len(self.names) > to:
+            self.places[self.names.pop()].pop()
+            self.numbers.pop()
+            self.solid.pop()
 
 
-def read_blocks(html: str) -> list[Block]:
-    """Blocks in page order with the classifier's log odds for content and the elements that hold each."""
+def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """Blocks in page order with the classifier's log odds for content, and the page's elements."""
     blocks: list[Block] = []
-    elements, holders = [Element("#page", 0, 0.0, 0.0, False)], []
-    names, path = ["#page"], [0]
+    elements, holders = [Element("#page", 0, 0, 0.0, 0.0, False)], []
+    opened = OpenElements()
     pieces: list[str] = []
     links, in_link = 0, 0
 
@@ -89,17 +119,12 @@ def read_blocks(html: str) -> list[Block]:
         nonlocal links
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            depth = len(names)
-            while names[depth - 1] in _INLINE:
-                depth -= 1
-            blocks.append(Block(text, _text_odds(text, links, names[depth - 1]), tuple(path[:depth])))
-            holders.append(path[-1])
+            element = opened.solid[-1]
+            blocks.append(Block(text, _text_odds(text, links, elements[element].name), element))
+            holders.append(opened.numbers[-1])
         pieces.clear()
         links = 0
 
-    def leave(to: int) -> None:
-        del names[to:], path[to:]
-
     at = 0
     while at < len(html):
         tag = _TAG.search(html, at)
@@ -123,31 +148,26 @@ def read_blocks(html: str) -> list[Block]:
         if name == "a":
             in_link = 0 if closing else 1
         if closing:
-            if name in names:
-                leave(len(names) - 1 - names[::-1].index(name))
+            if place := opened.last([name]):
+                opened.leave(place)
             continue
         if name in _SKIPPED:
             at = _after(html, name, at)
             continue
         if name in _VOID or attributes.endswith("/") and name in _INLINE:
             continue
-        if name in _ENDS_PARAGRAPH and "p" in names:
-            leave(len(names) - 1 - names[::-1].index("p"))
-        ended = _ENDS.get(name)
-        if ended and name != "p":
-            for k in range(len(names) - 1, 0, -1):
-                if names[k] in ended:
-                    leave(k)
-                    break
-                if names[k] in ("ul", "ol", "dl", "table", "select"):
-                    break
-        elements.append(Element(name, path[-1], *_element_odds(name, attributes),
+        if name in _ENDS_PARAGRAPH and (place := opened.last(["p"])):
+            opened.leave(place)
+        ended = opened.last(_ENDS.get(name, ()))
+        if name != "p" and ended > opened.last(("ul", "ol", "dl", "table", "select")):
+            opened.leave(ended)
+        parent = opened.numbers[-1]
+        elements.append(Element(name, parent, elements[parent].depth + 1, *_element_odds(name, attributes),
                                 name == "main" or bool(_MAIN_ROLE.search(attributes))))
-        names.append(name)
-        path.append(len(elements) - 1)
+        opened.add(name, len(elements) - 1)
     close()
     odds = _odds_inside(elements, _wrappers(elements, blocks, holders))
-    return [block._replace(cost=odds[holder] + block.cost) for block, holder in zip(blocks, holders)]
+    return [block._replace(cost=odds[holder] + block.cost) for block, holder in zip(blocks, holders)], elements
 
 
 def _wrappers(elements: list[Element], blocks: list[Block], holders: list[int]) -> set[int]:
@@ -206,7 +226,9 @@ def _element_odds(name: str, attributes: str) -> tuple[float, float]:
             if key == "hidden" or key == "style" and re.search(r"display\s*:\s*none", value, re.I):
                 hidden -= 12.0
             elif key != "style":
-                found.update(part.lower() for part in _NAME_PART.findall(_LAYOUT.sub("", value)))
+                value = _ASIDE.sub("", value).strip("\"'")
+                # Blogs put topics into the classes of an article, so there only whole classes count.
+                found.update(value.lower().split() if name in ("article", "main") else map(str.lower, _NAME_PART.findall(value)))
         known = [NAME_COSTS[part] for part in found if part in NAME_COSTS]
         odds += min(known, default=0.0) if min(known, default=0.0) < 0 else max(known, default=0.0)
     return odds, hidden
@@ -214,37 +236,40 @@ def _element_odds(name: str, attributes: str) -> tuple[float, float]:
 
 def _text_odds(text: str, linked: int, element: str) -> float:
     """Long running text speaks for content; links, and short lines outside headings, against it."""
-    words = text.count(" ") + 1
-    odds = min(2.0, math.log(words / 8.0)) - 4.0 * min(1.0, linked / len(text))
-    if element in ("h1", "h2", "h3", "p", "pre", "blockquote"):
-        odds += 1.0
-    return odds
+    length = min(2.0, math.log((text.count(" ") + 1) / 8.0))
+    if element in _HEADINGS:
+        length = max(length, 0.0)
+    return length - 2.5 * min(1.0, linked / len(text)) + (1.0 if element in _HEADINGS or element in ("p", "pre", "blockquote") else 0.0)
 
 
-def ties(blocks: list[Block]) -> list[tuple[int, int, float]]:
+def ties(blocks: list[Block], elements: list[Element]) -> list[tuple[int, int, float]]:
     """Edges from each block to the next, and to the next in the same element, weaker the further apart."""
     edges, last = [], {}
     for k, block in enumerate(blocks):
-        holder = block.path[:-1]
-        before = {k - 1, last.get(holder, -1)} - {-1}
-        for other in before:
-            theirs = blocks[other].path
-            shared = 0
-            for a, b in zip(block.path, theirs):
-                if a != b:
-                    break
-                shared += 1
-            steps = len(block.path) + len(theirs) - 2 * shared
-            edges.append((other, k, ADJACENT * PER_STEP ** steps))
+        holder = elements[block.element].parent
+        for other in {k - 1, last.get(holder, -1)} - {-1}:
+            edges.append((other, k, ADJACENT * PER_STEP ** _steps(block.element, blocks[other].element, elements)))
         last[holder] = k
     return edges
 
 
+def _steps(a: int, b: int, elements: list[Element]) -> int:
+    """Steps from one element to another through the tree; beyond ``FARTHEST`` they no longer matter."""
+    steps = 0
+    while a != b and steps < FARTHEST:
+        if elements[a].depth >= elements[b].depth:
+            a = elements[a].parent
+        else:
+            b = elements[b].parent
+        steps += 1
+    return steps
+
+
 def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Whether each node stays with the source. costs above 0 tie a node to the source, below 0 to the sink.
 
     A node whose own cost outweighs all its edges keeps its side in every minimum cut; it is settled first
-    and its edges become costs of its neighbours. Maximum flow by shortest paths settles the rest.
+    and its edges become costs of its neighbours. Maximum flow by shortest paths settles the rest, one surplus at a time.
     """
     costs = list(costs)
     near: list[dict[int, float]] = [{} for _ in costs]
@@ -262,38 +287,38 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
                 del near[other][node]
                 queue.append(other)
             near[node] = {}
-    rest = [k for k, side in enumerate(sides) if side is None]
-    givers = [k for k in rest if costs[k] > 0]
-    while True:
-        came: dict[int, int] = {k: k for k in givers if costs[k] > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            node = queue.popleft()
-            for other, room in near[node].items():
-                if room > 1e-9 and other not in came:
-                    came[other] = node
-                    if costs[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end is None:
-            break
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(costs[path[-1]], -costs[end], *(near[a][b] for b, a in zip(path, path[1:])))
-        costs[path[-1]] -= flow
-        costs[end] += flow
-        for b, a in zip(path, path[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
-    return [node in came if side is None else side for node, side in enumerate(sides)]
+    stuck: set[int] = set()  # what can be reached from a node whose surplus finds no way to the sink
+    for giver in [k for k, side in enumerate(sides) if side is None and costs[k] > 0]:
+        while costs[giver] > 1e-9 and giver not in stuck:
+            came, queue, end = {giver: giver}, deque([giver]), None
+            while queue and end is None:
+                node = queue.popleft()
+                for other, room in near[node].items():
+                    if room > 1e-9 and other not in came and other not in stuck:
+                        came[other] = node
+                        if costs[other] < -1e-9:
+                            end = other
+                            break
+                        queue.append(other)
+            if end is None:
+                stuck.update(came)
+                break
+            path = [end]
+            while path[-1] != giver:
+                path.append(came[path[-1]])
+            flow = min(costs[giver], -costs[end], *(near[a][b] for b, a in zip(path, path[1:])))
+            costs[giver] -= flow
+            costs[end] += flow
+            for b, a in zip(path, path[1:]):
+                near[a][b] -= flow
+                near[b][a] += flow
+    return [node in stuck if side is None else side for node, side in enumerate(sides)]
 
 
 def main_text(html: str | None) -> str:
     """The blocks labelled content, white space made single, joined by an empty line."""
-    blocks = read_blocks(html or "")
-    kept = minimum_cut([b.cost for b in blocks], ties(blocks))
+    blocks, elements = read_blocks(html or "")
+    kept = minimum_cut([b.cost for b in blocks], ties(blocks, elements))
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
@@ -301,7 +326,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
                       html_column: str = "html") -> DataFrame:
     """Return (id, url, text, n_chars) for each page; n_chars counts code points.
 
-    A null or empty page, and one without content, has an empty text. Other columns are not read.
+    A null or empty page, and one without content, has an empty text. Pages of any length are read whole, in time that
+    grows with it. Other columns are not read, and rows that share an id each have their own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
