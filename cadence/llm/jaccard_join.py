@@ -13,13 +13,14 @@ transpose counts the shingles that two documents share. Two bounds keep the prod
 
 Copies with equal shingle sets are one row of the matrix. Where there are many blocks, those with only one or
 two shingles don't count as equal, since a common phrase would bring unrelated documents together. A pair is
-missed if it agrees on no larger block; as it agrees on a third of all blocks or more, the chance is about one
-in 100,000 for pairs exactly at the threshold, and far lower for closer ones.
+missed if it agrees on no larger block. Documents with few shingles have few blocks, so theirs are dealt anew
+several times over; a pair exactly at the threshold is then missed with a chance of about one in 100,000 at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from cadence.llm.words import mix, shingle_sets, slices
 TILE_ROWS = 1024
 #: Column blocks beyond the largest number of differing shingles.
 SPARE_BLOCKS = 2
+#: Sets of fewer shingles are dealt into blocks this many times, each time in another way.
+SMALL_SET, DEALS = 128, 4
 
 _CONTENT = np.uint64(0x5851F42D4C957F2D)
 
@@ -115,14 +118,22 @@ def _block_keys(shingle_words: int, percent: int):
                 sizes = np.diff(bounds)
                 owner = np.repeat(np.arange(len(part)), sizes)
                 kind = np.searchsorted(classes, sizes, side="right") - 1
-                ids, scattered = batch.column("id").slice(start, len(part)), mix(values)
+                ids = batch.column("id").slice(start, len(part))
                 close = (sizes > 0) & (sizes * 100 // percent >= classes[kind + 1])
-                for level in (kind, kind + 1):
-                    if level is not kind:
-                        near = close[owner]
-                        values, owner, scattered = values[near], owner[near], scattered[near]
-                        if not len(values):
-                            break
+                small = sizes < SMALL_SET
+                every, owner_of = values, owner
+                for deal, level in product(range(DEALS), (kind, kind + 1)):
+                    chosen = np.ones(len(every), bool) if level is kind else close[owner_of]
+                    if deal:
+                        chosen &= small[owner_of]
+                    values, owner = every[chosen], owner_of[chosen]
+                    if not len(values):
+                        continue
+                    if deal:
+                        values = mix(values + np.uint64(deal))
+                        order = np.lexsort((values, owner))
+                        values = values[order]
+                    scattered = mix(values)
                     block = ((values >> np.uint64(32)) * counts[level[owner]]) >> np.uint64(32)
                     new = np.append(True, (block[1:] != block[:-1]) | (owner[1:] != owner[:-1]))
                     first = np.flatnonzero(new)

@@ -163,6 +163,10 @@ FORMS = [
     (1, 0.7, "{name} licen[sc]e"),
 ]
 
+#: Licences whose names are words of ordinary texts, or of other things; only "licence" behind them tells.
+ORDINARY_NAMES = {"artistic", "boost", "elastic", "php", "python", "ruby", "tex", "unicode", "vim", "w3c", "x11", "curl", "openssl",
+                  "postgresql", "blueoak", "mulan", "mit", "isc", "ncsa", "zlib", "libpng", "cc"}
+
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Every form and wording holds one of these, in any case.
 _GATE = (r"(?i)licen[sc]|permission|redistribution|misrepresented|unencumbered|creativecommons|mozilla\.org|eclipse\.org"
@@ -192,6 +196,8 @@ def signature_rules() -> list[Rule]:
     names = [(label.removesuffix("-short"), *rest) for label, rest in LICENSES.items()]
     for label, keyword, name in names + SHORT_NAMES:
         for priority, confidence, form in FORMS:
+            if label in ORDINARY_NAMES:
+                form = form.replace("{name}(?: licen[sc]e)?", "{name} licen[sc]e")
             found.append((label, keyword, f"(?<= ){form.format(name=f'(?:{name})')}(?= )", priority, confidence, False))
     return [Rule(number, *rule) for number, rule in enumerate(found)]
 

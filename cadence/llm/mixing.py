@@ -158,7 +158,7 @@ def draw_mix(docs: DataFrame, sources: Column, id_column: str = "doc_id", text_c
     drawn = mix_sources(docs, sources, id_column=id_column, text_column=text_column, **options)
     drawn = drawn.where("uses > 0").groupBy(F.col(id_column).alias(own)).agg(F.max("uses").cast("int").alias(uses))
     return docs.join(drawn, docs[id_column].cast("long") == drawn[own]) \
-        .withColumn(own, F.explode(F.array_repeat(F.lit(0), F.col(uses)))).select(docs.columns)
+        .withColumn(own, F.explode(F.array_repeat(F.lit(0), F.col(uses)))).select(*(docs[f"`{c}`"] for c in docs.columns))
 
 
 def _draw(counted: DataFrame, plan: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.tables import free_name, write_step
+from cadence.llm.tables import free_name, map_rows, write_step
 from cadence.llm.words import hash_spans, hash_words, join_hashes, mix, slices, split_words
 
 #: A document needs this many words.
@@ -161,4 +161,4 @@ def keep_good(docs: DataFrame, host: Column, id_column: str = "doc_id", text_col
         for batch in batches:
             for first, part in slices(batch.column(text_column)):
                 yield batch.slice(first, len(part)).filter(pc.invert(pa.array(breaks_rules(measure(part)))))
-    return good_hosts.mapInArrow(run, docs.schema)
+    return map_rows(good_hosts, run, docs.schema)

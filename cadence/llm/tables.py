@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -69,6 +72,17 @@ def share_file(spark: SparkSession, purpose: str, data: bytes) -> str:
     return path.rsplit("/", 1)[1]
 
 
+def map_rows(frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType) -> DataFrame:
+    """``mapInArrow`` for frames with any column names, such as ones with dots, which Spark would read as fields."""
+    names, plain = frame.columns, [f"c{k}" for k in range(len(frame.columns))]
+    returned = T.StructType([T.StructField(f"c{k}", field.dataType) for k, field in enumerate(schema.fields)])
+
+    def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in run(batch.rename_columns(names) for batch in batches):
+            yield batch.rename_columns(returned.names)
+    return frame.toDF(*plain).mapInArrow(renamed, returned).toDF(*schema.names)
+
+
 def free_name(frame: DataFrame, wanted: str) -> str:
     """``wanted``, or the first of wanted_1, wanted_2, ... that isn't a column of the frame, in any case."""
     taken = {c.lower() for c in frame.columns}

@@ -6,10 +6,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cadence.llm.components import connected_components
-from cadence.llm.jaccard_join import column_blocks, jaccard_components, keep_one_of_each, size_classes
+from cadence.llm.jaccard_join import _block_keys, column_blocks, jaccard_components, keep_one_of_each, size_classes
 from cadence.llm.vector_join import vector_links
 
 TEXT = "doc_id long, text string, component_id string"
@@ -126,3 +127,20 @@ def test_crowded_cells_are_compared_tile_by_tile(spark, monkeypatch):
 
 def test_no_vectors_give_no_rows(spark):
     assert vector_links(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize(("shared", "own", "percent"), [(8, 1, 80), (16, 2, 80), (18, 1, 90)])
+def test_small_sets_at_the_threshold_always_meet(shared, own, percent):
+    rng, pairs = random.Random(3), 40_000
+    word = lambda: f"w{rng.getrandbits(60)}"
+    texts = []
+    for _ in range(pairs):
+        both = [word() for _ in range(shared)]
+        texts += [" ".join(both + [word() for _ in range(own)]) for _ in range(2)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2 * pairs)), pa.array(texts)], ["id", "text"])
+    met, first = set(), {}
+    for keys in _block_keys(1, percent)([batch]):
+        for key, row in zip(keys.column("block").to_pylist(), keys.column("id").to_pylist()):
+            if first.setdefault(key, row) == row ^ 1:
+                met.add(row // 2)
+    assert len(met) == pairs
