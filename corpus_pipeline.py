@@ -22,11 +22,15 @@ from cadence.llm.tables import read_table, write_step
 
 #: Documents that pass between Spark and Python at once. Texts are long, and a worker holds a few batches.
 BATCH_ROWS = 2000
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents with too few words or too much repetition, and those of sources that mostly fail."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    """Reject documents with too few words or too much repetition, and those of sources that mostly fail.
+
+    This and all later stages pass ``BATCH_ROWS`` documents at a time to Python, which the session's settings decide.
+    """
+    spark.conf.set(ARROW_ROWS, BATCH_ROWS)
     return keep_good(docs, host=F.col("source"))
 
 
@@ -60,8 +64,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in a tables folder; return (doc_id, ids)."""
+    """Apply all stages to the documents in a tables folder; return (doc_id, ids).
+
+    The session's settings are afterwards as they were before.
+    """
+    before = spark.conf.get(ARROW_ROWS)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_step(stage(spark, docs, sf_dir))
+    try:
+        for _, stage in STAGES:
+            docs = write_step(stage(spark, docs, sf_dir))
+    finally:
+        spark.conf.set(ARROW_ROWS, before)
     return docs
