@@ -8,6 +8,7 @@ write (landing, layers, incremental stores) take their output location from the
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from cadence.config import (CORRECTED, HOLIDAY, PARITY, SATURDAY, SUNDAY, WEEKDA
 from cadence.functions.clock import service_seconds
 from cadence.operators import headways as hw
 from cadence.operators import (changes, coverage, geometry, journeys, matching, profile, quality, reports, segments, services,
-                               stats, tiles, timing, transfers, versions, waits)
+                               stats, streets, tiles, timing, transfers, versions, waits)
 from cadence.plans import exports, refresh
 from cadence.sources import ingest
 from cadence.sources.gtfs_files import land_gtfs_files
@@ -31,6 +32,15 @@ def _feed(spark: SparkSession, tables_dir: str) -> FeedTables:
     return FeedTables(spark, tables_dir)
 
 
+def _steps(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes a frame to a place of its own in ``folder`` and returns it as read back."""
+    def keep(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+    return keep
+
+
 def period_headways_of(feed: FeedTables, day_type: str = WEEKDAY,
                        profile: Profile = PARITY) -> DataFrame:
     return hw.assign_periods(hw.headways(feed, day_type, profile), profile)
@@ -309,6 +319,17 @@ def segment_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_map_layer(segments.segment_headways(f), f.stops)
 
 
+def street_headways(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Combined weekday headways of all routes that share a street, for riders who can take any of them."""
+    f = _feed(spark, tables_dir)
+    chosen = services.services_for(f.calendar, WEEKDAY, PARITY)
+    given = f.table_or_empty("shape_stops")
+    filled = matching.fill_shape_stops(f.trips, f.stop_times, f.stops, f.shapes, given)
+    return streets.street_headways(streets.timed_rides(f.trips, f.routes, f.stop_times, chosen),
+                                   given.unionByName(filled.select(*given.columns)), f.shapes,
+                                   _steps(spark, out_dir or work_dir(spark, "street_headways")))
+
+
 def write_segment_maps(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Write the five weekday segment maps of every feed as GeoJSON lines along the road; return them as read back."""
@@ -492,12 +513,7 @@ def travel_times(spark: SparkSession, tables_dir: str, service_date: str | None
     By default they set out from the stop with most trips, on the date (``yyyy-MM-dd``) with most trips.
     """
     f = _feed(spark, tables_dir)
-    folder = out_dir or work_dir(spark, "travel_times")
-
-    def keep(frame: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
+    keep = _steps(spark, out_dir or work_dir(spark, "travel_times"))
     dates = services.service_dates(f.calendar, f.calendar_dates)
     if service_date is None:
         day = journeys.busiest_date(services.active_services_by_date(f.calendar, f.calendar_dates, f.trips))
