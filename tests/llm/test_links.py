@@ -11,7 +11,7 @@ import pytest
 
 from cadence.llm.components import connected_components
 from cadence.llm.jaccard_join import _block_keys, column_blocks, jaccard_components, keep_one_of_each, size_classes
-from cadence.llm.vector_join import vector_links
+from cadence.llm.vector_join import Blocks, _place, directions, vector_links
 
 TEXT = "doc_id long, text string, component_id string"
 
@@ -144,3 +144,14 @@ def test_small_sets_at_the_threshold_always_meet(shared, own, percent):
             if first.setdefault(key, row) == row ^ 1:
                 met.add(row // 2)
     assert len(met) == pairs
+
+
+def test_vectors_travel_as_they_were_given():
+    vectors = np.random.default_rng(5).normal(size=(500, 64)).astype(np.float32)
+    unit = directions(vectors.astype(np.float64))
+    blocks = Blocks(unit, 64, 0.9)
+    batch = pa.record_batch({"id": pa.array(range(500)), "vector": pa.array(list(vectors), pa.list_(pa.float32()))})
+    placed = list(_place(blocks, 64, np.float32)(iter([batch])))
+    assert sum(part.nbytes for part in placed) < sum(part.num_rows for part in placed) * (64 * 4 + 40)
+    # Coordinates must not depend on the rows that a vector is multiplied with.
+    assert (blocks.codes(unit) == np.concatenate([blocks.codes(unit[k:k + 1]) for k in range(500)])).all()
