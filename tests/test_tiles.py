@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 
-from cadence.operators.tiles import square, tile_parts
+from cadence.operators.tiles import line_parts, square, tile_parts
 from cadence.plans import jobs
 
 
@@ -50,6 +50,16 @@ def test_tiles_show_their_lines_and_nothing_else():
             assert {tuple(t) for t in (deep // 4096).astype(int).tolist()} <= set(tiles)
 
 
+def test_many_lines_are_cut_together_as_each_is_alone():
+    rng = np.random.default_rng(5)
+    lines = [rng.uniform(-0.1, 1.1, (size, 2)) for size in (7, 1, 2, 30, 1)]
+    for zoom in (0, 4):
+        line, tiles, ends, inside = line_parts(np.concatenate(lines), np.repeat(np.arange(5), [len(one) for one in lines]), zoom)
+        together = [(k, tuple(tile), tuple(map(tuple, inside[a:b].tolist())))
+                    for k, tile, a, b in zip(line.tolist(), tiles.tolist(), ends[:-1], ends[1:])]
+        assert together == [(k, *part) for k, one in enumerate(lines) for part in tile_parts(one, zoom)]
+
+
 def test_points_and_the_edges_of_the_square():
     corner = square(np.array([-180.0, 0.0]), np.array([85.0511287798066, 0.0]))
     assert np.allclose(corner, [[0, 0], [0.5, 0.5]])
