@@ -9,6 +9,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.sql import functions as F
 
+from cadence.functions.clock import service_seconds
 from cadence.operators import journeys
 from cadence.operators.matching import match_in_order
 from cadence.plans import jobs
@@ -103,3 +104,21 @@ def test_open_shapes_are_filled_from_their_trips(spark, data_root):
     trips = frame("trips", [("t", None, None, None, "s", None, None)])
     passes = jobs.matching.fill_shape_stops(trips, times, stops, shapes, spark.createDataFrame([], SHAPE_STOPS_SCHEMA))
     assert sorted((r[2], r[3], r[4]) for r in passes.collect()) == [("a", 10, 0.0), ("a", 30, 0.0), ("b", 20, 0.0)]
+
+
+def test_running_events_are_not_grouped(spark):
+    table = lambda name, *rows: spark.createDataFrame(list(rows), RAW_SCHEMAS[name])
+    event = ("f", "t", "8:00:00", "08:01:30", "s", 1)
+    dates = spark.createDataFrame([("f", "w", "1")], "feed_id string, service_id string, service_date string")
+    found = journeys.running_events(table("stop_times", event, event), table("trips", ("f", "t", "r", "w", 0, None, None, None)),
+                                    dates, dates.select("feed_id", "service_date"))
+    assert {(r.arrives, r.leaves) for r in found.collect()} == {(28800, 28890)}
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_clocks_have_seconds(spark):
+    texts = ["7:05:09", "007:05:09", "25:75:99", "--:--", "7:5:09", ":05:09", "7:05:09 ", "7:05:09\n", "", "999999999999999999999:00:00",
+             "596523:14:07", "596523:14:08", None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string")
+    found = {r.k: r.s for r in rows.select("k", service_seconds("text").alias("s")).collect()}
+    assert [found[k] for k in range(len(texts))] == [25509, 25509, 94599, *[None] * 7, 2147483647, None, None]
