@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadence.operators import geometry, segments
+from cadence.operators import changes, geometry, quality, segments
 from cadence.operators.services import services_for
 from cadence.plans import jobs
 from cadence.sources.tables import FeedTables
@@ -37,6 +37,20 @@ def test_untimed_stops_are_filled_in_one_move(spark, small_dir):
     assert len(_shuffles(jobs.fill_untimed_stops(spark, small_dir))) == 1
 
 
+def test_unusable_stop_events_are_found_in_one_move(spark, small_dir, monkeypatch):
+    f = FeedTables(spark, small_dir)
+    found = quality.quarantine_stop_times(f.stop_times, f.trips, f.stops)
+    assert not _shuffles(found, "departure_time")
+    # With many missing stops, events move once more and the result is the same.
+    monkeypatch.setattr(quality, "MOST_SENT", -1)
+    other = quality.quarantine_stop_times(f.stop_times, f.trips, f.stops)
+    assert found.count() > 0 and found.exceptAll(other).isEmpty() and other.exceptAll(found).isEmpty()
+
+
+def test_digests_of_rows_move_once(spark, small_dir):
+    assert len(_shuffles(changes.row_digests(FeedTables(spark, small_dir).stop_times, "stop_times"))) == 1
+
+
 def test_roads_are_chosen_before_their_points_move(spark, small_dir):
     f = FeedTables(spark, small_dir)
     layer = segments.segment_map_layer(segments.segment_headways(f), f.stops)
