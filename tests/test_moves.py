@@ -29,6 +29,11 @@ def test_route_statistics_work_out_headways_once(spark, small_dir):
     assert sum("Window [lead" in line for line in plan) == 1
 
 
+def test_no_sketch_of_stops_moves(spark, small_dir):
+    plan = "\n".join(_plan(jobs.approx_stops_per_route(spark, small_dir)))
+    assert plan.index("approx_count_distinct(") < plan.index("partial_approx_count_distinct(") < plan.index("Exchange")
+
+
 def test_departures_repeated_for_days_do_not_move(spark, small_dir):
     assert not _shuffles(jobs.route_headways_by_date(spark, small_dir), "first_date", "stop_id")
 
