@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.operators import changes, geometry, quality, segments
 from cadence.operators.services import services_for
-from cadence.plans import jobs
+from cadence.plans import exports, jobs
 from cadence.sources.tables import FeedTables
 
 
@@ -62,3 +63,12 @@ def test_roads_are_chosen_before_their_points_move(spark, small_dir):
     used = geometry.route_shapes(f.trips, f.routes, services_for(f.calendar), by=["direction_id"])
     plan = _plan(segments.road_lines(layer, used, f.shapes, f.shape_stops))
     assert not [line for line in plan if "Aggregate" in line and "road" in line]
+
+
+def test_records_of_reports_move_only_to_their_files(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(exports, "_write_lines", lambda records, folders, path: written.append("\n".join(_plan(records))))
+    report = spark.range(20).select((F.col("id") % 2).cast("string").alias("feed_id"), F.col("id").alias("position"), F.lit("A").alias("route"))
+    exports.write_large_report(report.drop("position"), "")
+    large, = written
+    assert "BroadcastHashJoin" in large and "SortMergeJoin" not in large
