@@ -70,5 +70,7 @@ def test_records_of_reports_move_only_to_their_files(spark, monkeypatch):
     monkeypatch.setattr(exports, "_write_lines", lambda records, folders, path: written.append("\n".join(_plan(records))))
     report = spark.range(20).select((F.col("id") % 2).cast("string").alias("feed_id"), F.col("id").alias("position"), F.lit("A").alias("route"))
     exports.write_large_report(report.drop("position"), "")
-    large, = written
+    exports.write_ordered_report(report, "", "position")
+    large, ordered = written
     assert "BroadcastHashJoin" in large and "SortMergeJoin" not in large
+    assert ordered.count("Range (") == 1
