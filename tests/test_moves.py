@@ -25,8 +25,9 @@ def test_departures_move_once_with_their_series(spark, small_dir, name):
     assert not _shuffles(getattr(jobs, name)(spark, small_dir), "departure_time")
 
 
-def test_route_statistics_work_out_headways_once(spark, small_dir):
-    plan = _plan(jobs.weekday_route_stats(spark, small_dir))
+@pytest.mark.parametrize("name", ["weekday_route_stats", "route_list_coverage"])
+def test_route_statistics_work_out_headways_once(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
     assert sum("Window [lead" in line for line in plan) == 1
 
 
