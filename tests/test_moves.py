@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.operators import changes, geometry, quality, segments
+from cadence.operators import changes, geometry, headways, quality, segments
 from cadence.operators.services import services_for
 from cadence.plans import exports, jobs
 from cadence.sources.tables import FeedTables
+from cadence.streaming import stop_events
 
 
 def _plan(df) -> list[str]:
@@ -25,6 +26,13 @@ def test_departures_move_once_with_their_series(spark, small_dir, name):
     assert not _shuffles(getattr(jobs, name)(spark, small_dir), "departure_time")
 
 
+def test_streamed_departures_move_with_their_series_and_unsorted(spark, small_dir):
+    f = FeedTables(spark, small_dir)
+    found = stop_events._departures(f.stop_times, headways.trip_context(f, services_for(f.calendar)))
+    assert not _shuffles(found, "departure_time")
+    assert sum("ShuffledHashJoin" in line for line in _plan(found)) == 1
+
+
 @pytest.mark.parametrize("name", ["weekday_route_stats", "route_list_coverage"])
 def test_route_statistics_work_out_headways_once(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
