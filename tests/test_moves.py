@@ -21,7 +21,8 @@ def _shuffles(df, *columns) -> list[str]:
     return [line for line in _plan(df) if "Exchange hashpartitioning" in line and all(f"{c}#" in line for c in columns)]
 
 
-@pytest.mark.parametrize("name", ["weekday_headways", "day_type_route_stats", "weekday_stop_stats", "segment_headways"])
+@pytest.mark.parametrize("name", ["weekday_headways", "day_type_route_stats", "weekday_stop_stats", "segment_headways",
+                                  "duplicate_departures"])
 def test_departures_move_once_with_their_series(spark, small_dir, name):
     assert not _shuffles(getattr(jobs, name)(spark, small_dir), "departure_time")
 
