@@ -34,7 +34,7 @@ def test_streamed_departures_move_with_their_series_and_unsorted(spark, small_di
     assert sum("ShuffledHashJoin" in line for line in _plan(found)) == 1
 
 
-@pytest.mark.parametrize("name", ["weekday_route_stats", "route_list_coverage"])
+@pytest.mark.parametrize("name", ["weekday_route_stats", "route_list_coverage", "headway_regularity"])
 def test_route_statistics_work_out_headways_once(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     assert sum("Window [lead" in line for line in plan) == 1
