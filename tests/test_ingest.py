@@ -65,3 +65,13 @@ def test_typed_and_quarantined_rows_come_from_one_write(spark, data_root, scratc
     assert bad.where("reason IS NULL").count() == 0
     assert dict(bad.dtypes)["departure_time"] == "string"
     assert dict(landing.typed_table("calendar").dtypes)["start_date"] == "date"
+
+
+def test_small_tables_are_written_by_many_tasks(spark, scratch_dir):
+    raw = FeedTables(spark, scratch_dir + "/raw")
+    rows = spark.range(40).select(F.format_string("feed %d", "id").alias("feed_id"), F.lit("r").alias("route_id"))
+    rows.write.parquet(raw.root + "/routes.parquet")
+    landing = ingest.Landing(spark, scratch_dir + "/spread")
+    attempt = landing.land(raw, tables=("routes",))
+    files = spark.read.parquet(f"{landing.root}/checked/routes/attempt={attempt}").inputFiles()
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
